@@ -166,6 +166,12 @@ def merge_profiles(profiles: DataFrame, span: DataFrame) -> DataFrame:
                     F.greatest("stored_last", "last_click").alias("last_visit")))
 
 
+def fold_profiles(state: DataFrame, span: DataFrame) -> DataFrame:
+    """Fold one batch's click spans into profiles ``user_id, first_visit, last_visit``."""
+    return merge_profiles(state.select("user_id", F.col("first_visit").alias("stored_first"),
+                                       F.col("last_visit").alias("stored_last")), span)
+
+
 def visitor_profiles(clicks: DataFrame, visitor_state: DataFrame) -> DataFrame:
     """Updated profiles: every known or clicking user with first and latest visit."""
     return merge_profiles(known_profiles(visitor_state), visit_span(clicks))

@@ -15,6 +15,7 @@ def tables_dir(scale: str = "sf0.01") -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    folder = tempfile.mkdtemp(prefix="tallyho-test-ckpt-")
     session = (SparkSession.builder.master("local[8]")
                .appName("tallyho-tests")
                .config("spark.sql.shuffle.partitions", "8")
@@ -22,11 +23,10 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.driver.memory", "8g")
+               .config("spark.checkpoint.dir", folder)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        folder = tempfile.mkdtemp(prefix="tallyho-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
