@@ -32,11 +32,12 @@ def row_images(entries: DataFrame) -> DataFrame:
     """One change per affected row: the before image for deletes, the after image otherwise."""
     rowdata = entries.filter((F.col("entry_type") == "ROWDATA") & F.col("op").isin(*OPS))
     exploded = rowdata.select("entry_seq", "batch_id", "log_file", "log_offset", "db_name",
-                              "table_name", "op", F.posexplode("rows").alias("row_index", "row"))
+                              "table_name", "op", "executed_at",
+                              F.posexplode("rows").alias("row_index", "row"))
     image = F.when(F.col("op") == "DELETE", F.col("row.before")).otherwise(F.col("row.after"))
     return exploded.select("entry_seq", F.col("row_index").cast("int").alias("row_index"),
                            "log_file", "log_offset", "db_name", "table_name", "op",
-                           image.alias("columns"), "batch_id")
+                           image.alias("columns"), "batch_id", "executed_at")
 
 
 def change_line(images: DataFrame) -> Column:

@@ -160,7 +160,7 @@ def drop_transaction_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def row_images(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bl.row_images(binlog_entries(spark, tables_dir)).drop("batch_id")
+    return bl.row_images(binlog_entries(spark, tables_dir)).drop("batch_id", "executed_at")
 
 
 def encode_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
