@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import binlog as bl
 from ..operators import changes as ch
 from ..session import use_utc
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 REPLICA_COLUMNS = ["table_name", "row_key", "column_name", "value"]
 
@@ -38,7 +38,7 @@ COMMODITY_SPEC = {
 
 def change_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "change_lines")
+    return spread(read_table(spark, tables_dir, "change_lines"))
 
 
 def binlog_entries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from ..operators import clicks as ck
 from ..operators import metrics, sketches, visits
 from ..session import use_utc
-from ..sources.tables import read_table
+from ..sources.tables import read_table, spread
 
 FLAGS = visits.FLAG_COLUMNS
 
 
 def click_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, tables_dir, "click_lines")
+    return spread(read_table(spark, tables_dir, "click_lines"))
 
 
 def valid_clicks(spark: SparkSession, tables_dir: str,

@@ -196,23 +196,29 @@ def visitor_profiles_incremental(spark: SparkSession, tables_dir: str,
 
     Every day's result is committed before the next day starts, so a stopped run
     resumes at the first uncommitted day and the lineage never spans more than a day.
+    A day's records are selected on the raw arrival time, which the Parquet scan can
+    use to skip row groups; copies of a record share it, so de-duplication stays exact.
     """
-    use_utc(spark)
+    lines = reports.click_lines(spark, tables_dir)
     store = VersionedTable(spark, root or job_folder(spark, "visitor_profiles_incremental"))
-    clicks = reports.valid_clicks(spark, tables_dir, ["user_id", "event_time", "record_ts"]) \
-        .withColumn("arrival_day", F.to_date("record_ts"))
-    days = _arrival_days(clicks)
     state = visits.known_profiles(read_table(spark, tables_dir, "visitor_state")).select(
         "user_id", F.col("stored_first").alias("first_visit"),
         F.col("stored_last").alias("last_visit"))
-    for n, day in enumerate(days):
-        batch = clicks.filter(F.col("arrival_day") == F.lit(day))
-        state = store.apply(n, lambda prev, batch=batch, base=state: visits.fold_profiles(
-            prev if prev is not None else base, visits.visit_span(batch)))
+    for n, day in enumerate(arrival_days(lines)):
+        span = visits.visit_span(ck.decode_clicks(on_day(lines, day), ["user_id", "event_time"]))
+        state = store.apply(n, lambda prev, span=span, base=state: visits.fold_profiles(
+            prev if prev is not None else base, span))
     return state
 
 
-def _arrival_days(df: DataFrame) -> list:
-    """The batch schedule: the distinct arrival days, one small row each, in order."""
-    return [r["arrival_day"] for r in
-            df.select("arrival_day").distinct().orderBy("arrival_day").collect()]
+def on_day(records: DataFrame, day) -> DataFrame:
+    """Records that arrived on one UTC day (``record_ts`` in ``[day, day + 1)``)."""
+    start = F.lit(day).cast("timestamp")
+    end = F.date_add(F.lit(day), 1).cast("timestamp")
+    return records.filter((F.col("record_ts") >= start) & (F.col("record_ts") < end))
+
+
+def arrival_days(records: DataFrame) -> list:
+    """The batch schedule: the distinct UTC arrival days, in order (one small row each)."""
+    return [r["day"] for r in records.select(F.to_date("record_ts").alias("day"))
+            .distinct().orderBy("day").collect()]

@@ -20,6 +20,7 @@ from ..sources.tables import read_table
 from ..streaming import jobs
 from ..streaming.sources import distinct_positions, read_stream, stage_stream
 from . import change_reports
+from .store_reports import arrival_days, on_day
 
 # Micro-batches a backfill is cut into.
 BATCHES = 4
@@ -143,11 +144,7 @@ def tap_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = VersionedTable(spark, f"{root}/printed", keep=None)
     jobs.run(_change_stream(spark, tables_dir, root), jobs.tap_handler(store),
              f"{root}/checkpoint")
-    frames = [store.read(v) for v in store.versions()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return store.read_all()
 
 
 def stream_capture_binlog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -155,11 +152,7 @@ def stream_capture_binlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     entries = _stream(spark, tables_dir, "binlog_entries", root, arrival="entry_seq")
     store = VersionedTable(spark, f"{root}/lines", keep=None)
     jobs.run(jobs.captured_images(entries), jobs.capture_handler(store), f"{root}/checkpoint")
-    frames = [store.read(v) for v in store.versions()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return store.read_all()
 
 
 def replica_incremental(spark: SparkSession, tables_dir: str,
@@ -172,16 +165,12 @@ def replica_incremental(spark: SparkSession, tables_dir: str,
     use_utc(spark)
     store = VersionedTable(spark, root or job_folder(spark, "replica_incremental"))
     lines = change_reports.change_lines(spark, tables_dir)
-    days = [r["day"] for r in lines.select(F.to_date("record_ts").alias("day"))
-            .distinct().orderBy("day").collect()]
+    days = arrival_days(lines)
     seed = _replica_seed(spark, tables_dir)
     position = change_reports.topic_position()
     state = seed
     for n, day in enumerate(days):
-        day_lines = lines.filter((F.col("record_ts") >= F.lit(day).cast("timestamp"))
-                                 & (F.col("record_ts") < F.date_add(F.lit(day), 1)
-                                    .cast("timestamp")))
-        keyed = ch.with_row_keys(ch.decode_changes(day_lines, keep_arrival=True))
+        keyed = ch.with_row_keys(ch.decode_changes(on_day(lines, day), keep_arrival=True))
         state = store.apply(n, lambda prev, keyed=keyed, base=state: jobs.fold_changes(
             prev if prev is not None else base, keyed, position))
     cells, _ = jobs.split_replica_state(state)

@@ -55,6 +55,13 @@ class VersionedTable:
     def read(self, version: int) -> DataFrame:
         return self.spark.read.parquet(self.path(version))
 
+    def read_all(self) -> DataFrame | None:
+        """All committed versions as one table (for append-style outputs kept per batch)."""
+        versions = self.versions()
+        if not versions:
+            return None
+        return self.spark.read.parquet(*[self.path(v) for v in versions])
+
     def write(self, df: DataFrame, version: int) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(version))
         self._prune(version)

@@ -111,14 +111,7 @@ class ArrivalFlags:
         return written
 
     def all_flags(self) -> DataFrame | None:
-        versions = self.flags.versions()
-        if not versions:
-            return None
-        frames = [self.flags.read(v) for v in versions]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        return self.flags.read_all()
 
 
 def flag_handler(flags: ArrivalFlags, columns: list[str],
