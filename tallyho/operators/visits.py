@@ -55,16 +55,16 @@ def attach_profile(clicks: DataFrame, visitor_state: DataFrame) -> DataFrame:
 
 
 def _period_firsts(clicks: DataFrame, keys: list[str]) -> list[tuple[str, DataFrame]]:
-    """Earliest click position per key and period, for each unit and for all time."""
+    """Earliest click position per key and period, for each unit and for all time.
+
+    Each unit is its own aggregation over the clicks, combined map-side, so no unit
+    waits on another and none re-reads the finer one.
+    """
     position = F.struct(*[F.col(c) for c in ORDER])
-    hour = (clicks.groupBy(*keys, F.date_trunc("hour", "event_time").alias("bucket"))
-            .agg(F.min(position).alias("first")))
-    day = (hour.groupBy(*keys, F.date_trunc("day", "bucket").alias("bucket"))
-           .agg(F.min("first").alias("first")))
-    month = (day.groupBy(*keys, F.date_trunc("month", "bucket").alias("bucket"))
-             .agg(F.min("first").alias("first")))
-    ever = month.groupBy(*keys).agg(F.min("first").alias("first"))
-    return [("hour", hour), ("day", day), ("month", month), ("ever", ever)]
+    firsts = [(unit, clicks.groupBy(*keys, F.date_trunc(unit, "event_time").alias("bucket"))
+               .agg(F.min(position).alias("first"))) for unit in UNITS]
+    firsts.append(("ever", clicks.groupBy(*keys).agg(F.min(position).alias("first"))))
+    return firsts
 
 
 def flag_visits(clicks: DataFrame, profiles: DataFrame | None = None,
@@ -79,6 +79,9 @@ def flag_visits(clicks: DataFrame, profiles: DataFrame | None = None,
     keys = ["user_id"] if scope == "site" else ["user_id", "channel_id"]
     if profiles is not None and scope != "site":
         raise ValueError("stored profiles are kept per user; use scope='site'")
+    # The clicks feed five aggregations and the final join; writing them once to the
+    # checkpoint folder spares four re-decodes and cuts the lineage there.
+    clicks = clicks.checkpoint()
     marks = []
     null_bool = F.lit(None).cast("boolean")
     for unit, firsts in _period_firsts(clicks, keys):
