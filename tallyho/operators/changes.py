@@ -148,12 +148,20 @@ def _trimmed_value(columns: Column, index: int) -> Column:
     return F.coalesce(F.trim(F.get(columns, index)["value"]), F.lit(""))
 
 
-def row_key(db: Column, table: Column, columns: Column) -> Column:
-    """Replica row key: ``db_table:firstValue``, or the four-part key of a cart row."""
-    cart = F.concat_ws(":", *[_trimmed_value(columns, i) for i in CART_KEY_POSITIONS])
-    plain = F.concat(F.coalesce(db, F.lit("")), F.lit("_"), F.coalesce(table, F.lit("")),
-                     F.lit(":"), _trimmed_value(columns, 0))
-    return F.when(table == F.lit(CART_TABLE), cart).otherwise(plain)
+def row_key(db: Column, table: Column, columns: Column,
+            composite: dict[str, list[int]] | None = None) -> Column:
+    """Replica row key: ``db_table:firstValue``, or a composite key for some tables.
+
+    ``composite`` maps a table name to the column positions whose trimmed values,
+    joined by ``:``, form its key; by default the cart table's four-part key.
+    """
+    composite = {CART_TABLE: CART_KEY_POSITIONS} if composite is None else composite
+    key = F.concat(F.coalesce(db, F.lit("")), F.lit("_"), F.coalesce(table, F.lit("")),
+                   F.lit(":"), _trimmed_value(columns, 0))
+    for name, positions in composite.items():
+        parts = F.concat_ws(":", *[_trimmed_value(columns, i) for i in positions])
+        key = F.when(table == F.lit(name), parts).otherwise(key)
+    return key
 
 
 def legacy_cart_key(columns: Column) -> Column:
@@ -161,9 +169,10 @@ def legacy_cart_key(columns: Column) -> Column:
     return F.concat(*[_trimmed_value(columns, i) for i in CART_KEY_POSITIONS])
 
 
-def with_row_keys(changes: DataFrame) -> DataFrame:
+def with_row_keys(changes: DataFrame,
+                  composite: dict[str, list[int]] | None = None) -> DataFrame:
     return changes.withColumn("row_key", row_key(F.col("db_name"), F.col("table_name"),
-                                                 F.col("columns")))
+                                                 F.col("columns"), composite))
 
 
 def route_changes(changes: DataFrame) -> DataFrame:

@@ -17,20 +17,20 @@ from ..functions.periods import GRAINS
 
 
 def approx_distinct(df: DataFrame, keys: list, column: str,
-                    rsd: float = 0.01) -> DataFrame:
+                    rsd: float = 0.02) -> DataFrame:
     """Estimated distinct values of ``column`` per group; at least 1 for any group."""
     estimate = F.greatest(F.lit(1).cast("bigint"), F.approx_count_distinct(column, rsd))
     return df.groupBy(*keys).agg(estimate.alias("uv_estimate"))
 
 
-def approx_channel_uv(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_channel_uv(clicks: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct visitors per channel and UTC day."""
     return approx_distinct(
         clicks, ["channel_id", F.date_format("event_time", "yyyyMMdd").alias("day")],
         "user_id", rsd)
 
 
-def approx_site_uv(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_site_uv(clicks: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct visitors of the site per hour, day and month."""
     periods = F.array(*[F.struct(F.lit(g).alias("grain"),
                                  F.date_format("event_time", p).alias("period"))

@@ -46,6 +46,22 @@ def run(stream: DataFrame, handler: Handler, checkpoint: str,
     query.awaitTermination()
 
 
+def together(*handlers: Handler) -> Handler:
+    """Feed one micro-batch to several handlers (metrics), reading the batch once.
+
+    The batch is kept in memory (spilling to disk) while the handlers run, so one read
+    of the topic serves every metric of the job.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            for handler in handlers:
+                handler(kept, batch_id)
+        finally:
+            kept.unpersist()
+    return handle
+
+
 def clicks_of(batch: DataFrame, columns: list[str]) -> DataFrame:
     """Valid clicks of one micro-batch of click records."""
     return ck.decode_clicks(batch, columns)
