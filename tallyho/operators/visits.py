@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import integer_or_null
+from ..session import stage
 from .clicks import POSITION
 from .ordered import running_max
 
@@ -81,7 +82,7 @@ def flag_visits(clicks: DataFrame, profiles: DataFrame | None = None,
         raise ValueError("stored profiles are kept per user; use scope='site'")
     # The clicks feed five aggregations and the final join; writing them once to the
     # checkpoint folder spares four re-decodes and cuts the lineage there.
-    clicks = clicks.checkpoint()
+    clicks = stage(clicks, "flag_visits")
     marks = []
     null_bool = F.lit(None).cast("boolean")
     for unit, firsts in _period_firsts(clicks, keys):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tallyho",
@@ -52,3 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of a job under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tallyho/{job}/{run_id or uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan: the branches
+    then scan the written table instead of each recomputing it, and the lineage is cut
+    there, so a lost executor costs a re-read, not a recomputation from the raw input.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, f"stage/{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
