@@ -58,14 +58,18 @@ def attach_profile(clicks: DataFrame, visitor_state: DataFrame) -> DataFrame:
 def _period_firsts(clicks: DataFrame, keys: list[str]) -> list[tuple[str, DataFrame]]:
     """Earliest click position per key and period, for each unit and for all time.
 
-    Each unit is its own aggregation over the clicks, combined map-side, so no unit
-    waits on another and none re-reads the finer one.
+    Only the hourly minimum reads the clicks; it is written once and days, months and
+    all time are rolled up from it, each a much smaller aggregation.
     """
     position = F.struct(*[F.col(c) for c in ORDER])
-    firsts = [(unit, clicks.groupBy(*keys, F.date_trunc(unit, "event_time").alias("bucket"))
-               .agg(F.min(position).alias("first"))) for unit in UNITS]
-    firsts.append(("ever", clicks.groupBy(*keys).agg(F.min(position).alias("first"))))
-    return firsts
+    hour = stage(clicks.groupBy(*keys, F.date_trunc("hour", "event_time").alias("bucket"))
+                 .agg(F.min(position).alias("first")), "period_firsts")
+    day = (hour.groupBy(*keys, F.date_trunc("day", "bucket").alias("bucket"))
+           .agg(F.min("first").alias("first")))
+    month = (hour.groupBy(*keys, F.date_trunc("month", "bucket").alias("bucket"))
+             .agg(F.min("first").alias("first")))
+    ever = hour.groupBy(*keys).agg(F.min("first").alias("first"))
+    return [("hour", hour), ("day", day), ("month", month), ("ever", ever)]
 
 
 def flag_visits(clicks: DataFrame, profiles: DataFrame | None = None,
