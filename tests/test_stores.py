@@ -118,3 +118,20 @@ def test_stream_restart_resumes_from_checkpoint(spark):
         jobs.run(stream, jobs.hot_channel_handler(store), f"{root}/checkpoint")
     expected = click_reports.hot_channels(spark, tables)
     assert rows_of_spark(store.current()) == rows_of_spark(expected)
+
+
+def test_one_batch_feeds_several_metrics(spark):
+    first = VersionedTable(spark, tempfile.mkdtemp(prefix="m1-", dir="/tmp"))
+    second = VersionedTable(spark, tempfile.mkdtemp(prefix="m2-", dir="/tmp"))
+    windows = VersionedTable(spark, tempfile.mkdtemp(prefix="m3-", dir="/tmp"))
+    handler = jobs.together(jobs.hot_channel_handler(first), jobs.hot_channel_handler(second),
+                            jobs.window_handler(windows, "network", 1, "visits"))
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    batch = spark.read.parquet(f"{tables}/click_lines.parquet")
+    handler(batch, 0)
+    from tallyho.plans import click_reports
+    expected = rows_of_spark(click_reports.hot_channels(spark, tables))
+    assert rows_of_spark(first.current()) == expected
+    assert rows_of_spark(second.current()) == expected
+    visits = windows.current().agg(F.sum("visits")).first()[0]
+    assert visits == click_reports.valid_clicks(spark, tables, ["network"]).count()
