@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import packing, sharding, tokens
+from tallyho.llm import near_duplicates, packing, sharding, similar_vectors, tokens
 
 
 def tokenizer_file(name: str) -> str:
@@ -35,3 +35,13 @@ def pack_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 1024 tokens."""
     return packing.pack_documents(table(spark, tables_dir, "documents"),
                                   tokenizer_file("byte_bpe_50k.json"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, and which one of each class stays."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links, components and the vector that stays, over all embeddings."""
+    return similar_vectors.similar_vectors(table(spark, tables_dir, "embeddings"))
