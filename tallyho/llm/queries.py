@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import near_duplicates, packing, sharding, similar_vectors, tokens
+from tallyho.llm import (archives, contamination, main_text, near_duplicates, packing, personal_data,
+                         quality, sharding, similar_vectors, tokens)
+from tallyho.session import job_folder
 
 
 def tokenizer_file(name: str) -> str:
@@ -45,3 +47,39 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links, components and the vector that stays, over all embeddings."""
     return similar_vectors.similar_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def grade_all_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected quality grades of all documents, learnt from the labelled ones."""
+    return quality.grade_documents(table(spark, tables_dir, "documents"),
+                                   table(spark, tables_dir, "labels"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold exact or edited copies of benchmark items."""
+    return contamination.contaminated(table(spark, tables_dir, "documents"),
+                                      table(spark, tables_dir, "benchmark"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in all documents."""
+    found = personal_data.personal_spans(table(spark, tables_dir, "documents"))
+    count = lambda kind: F.size(F.filter("exact", lambda span: span.kind == kind)).cast("long")
+    joined = lambda spans: F.array_join(F.transform(
+        spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS[:4]),
+                        F.sha2(joined("exact"), 256).alias("base_sha256"),
+                        joined(F.concat("exact", "likely")).alias("spans"))
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives, and the ordered index read back from them."""
+    folder = job_folder(spark, "archives")
+    archives.write_archives(table(spark, tables_dir, "pages"), folder)
+    return archives.merge_runs(archives.read_runs(spark, folder)).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return main_text.page_texts(table(spark, tables_dir, "pages"))

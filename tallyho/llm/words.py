@@ -35,8 +35,12 @@ def powers(base: int, bits: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word of the texts in turn, and the number of words of each text."""
+def word_hashes(texts: Sequence[str], prefixes: Sequence[int] = ()
+                ) -> tuple[np.ndarray, ...]:
+    """The hash of each word of the texts in turn, and the number of words of each text.
+
+    For each number in ``prefixes``, the hashes of the words' first so many bytes follow.
+    """
     data = [text.lower().encode() for text in texts]
     stream = np.frombuffer(b" ".join([b"", *data, b""]), dtype=np.uint8)
     solid = stream > 32
@@ -44,9 +48,11 @@ def word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = edges[::2], edges[1::2]
     bits = max(16, int(len(stream)).bit_length())
     sums = np.cumsum((stream + np.uint64(1)) * powers(BASE, bits)[:len(stream)], dtype=np.uint64)
-    hashes = mix((sums[ends - 1] - sums[starts - 1]) * powers(INVERSE, bits)[starts])
+    shift = powers(INVERSE, bits)[starts]
+    upto = lambda last: mix((sums[last - 1] - sums[starts - 1]) * shift)
     bounds = np.cumsum([0, *(len(text) + 1 for text in data)])
-    return hashes, np.diff(np.searchsorted(starts, bounds))
+    return (upto(ends), np.diff(np.searchsorted(starts, bounds)),
+            *(upto(np.minimum(starts + size, ends)) for size in prefixes))
 
 
 def shingles(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
