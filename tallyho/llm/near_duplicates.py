@@ -23,7 +23,7 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
 HASHES = BANDS * BAND_ROWS
 SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / HASHES) ** 0.5  # four standard deviations
-BLOCK = 2000
+BLOCK_ROWS, BLOCK_GRAMS = 1000, 4_000_000
 
 
 def uniform(values: np.ndarray) -> np.ndarray:
@@ -84,7 +84,8 @@ def sketch(docs: DataFrame) -> DataFrame:
             if not len(grams):
                 continue
             found = mix(signatures(grams, owner, len(batch)))
-            full = np.flatnonzero(np.bincount(owner, minlength=len(batch)))
+            size = np.bincount(owner, minlength=len(batch))
+            full = np.flatnonzero(size)
             bands = np.zeros((len(batch), BANDS), dtype=np.uint64)
             for row in range(BAND_ROWS):
                 bands = mix(bands * np.uint64(31) + found[:, row::BAND_ROWS])
@@ -93,20 +94,28 @@ def sketch(docs: DataFrame) -> DataFrame:
             small = found[full].astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(full)), pa.ListArray.from_arrays(offsets, bands),
-                 pa.array([row.tobytes() for row in small], pa.binary())],
-                names=["doc_id", "bands", "small"])
+                 pa.array([row.tobytes() for row in small], pa.binary()), pa.array(size[full])],
+                names=["doc_id", "bands", "small", "grams"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketched, "doc_id long, bands array<long>, small binary")
+        sketched, "doc_id long, bands array<long>, small binary, grams long")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """The sorted shingle hashes of each document, repeated by their count, as 32-bit values."""
+    """Each document's shingles as sorted 32-bit hashes.
+
+    The second and later occurrences of a shingle have hashes of their own, so the common part of
+    two such sets is that of the multisets.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             grams, owner = shingles(*word_hashes(batch.column(1).to_pylist()), SHINGLE_WORDS)
-            small = (grams >> np.uint64(32)).astype(np.uint32)
+            order = np.lexsort((grams, owner))
+            grams, owner = grams[order], owner[order]
+            new = np.append(True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1]))[:len(grams)]
+            repeat = np.arange(len(grams)) - np.maximum.accumulate(np.where(new, np.arange(len(grams)), 0))
+            small = (mix(grams + repeat.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
             small = small[np.lexsort((small, owner))]
             ends = np.cumsum(np.bincount(owner, minlength=len(batch)))
             sets = [small[start:end].tobytes() for start, end in zip([0, *ends], ends)]
@@ -116,55 +125,57 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, grams binary")
 
 
-def overlap(left: np.ndarray, right: np.ndarray) -> float:
-    """The weighted Jaccard of two sorted arrays in which values repeat by their weight."""
-    both = np.concatenate([left, right])
-    places = np.argsort(both, kind="stable")
-    both, is_right = both[places], places >= len(left)
-    starts = np.flatnonzero(np.append(True, both[1:] != both[:-1]))
-    rights = np.add.reduceat(is_right.astype(np.int64), starts)
-    sizes = np.diff(np.append(starts, len(both)))
-    shared = np.minimum(rights, sizes - rights).sum()
-    return shared / (len(both) - shared)
+def alike(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether two shingle multisets reach the similarity."""
+    total = len(left) + len(right)
+    if min(len(left), len(right)) < SIMILARITY * max(len(left), len(right)):
+        return False
+    both = np.sort(np.concatenate([left, right]), kind="stable")
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared >= SIMILARITY * (total - shared)
 
 
 @F.pandas_udf(BooleanType())
 def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Whether two shingle multisets are at least SIMILARITY alike."""
-    return pd.Series([min(len(a), len(b)) >= SIMILARITY * max(len(a), len(b)) and
-                      overlap(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) >= SIMILARITY
+    """``alike`` for two columns of shingle sets."""
+    return pd.Series([alike(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32))
                       for a, b in zip(left, right)], dtype=bool)
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose documents are similar enough by their whole texts."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = written(shingle_sets(docs.join(wanted, "doc_id", "left_semi")))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("left")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("right")), "b")
             .where(similar("left", "right")).select("a", "b"))
 
 
-def likely_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of a bucket in different components whose signatures agree often enough."""
+def links_across(rows: DataFrame) -> DataFrame:
+    """Links that join different components within a bucket.
+
+    Pairs are compared where they stand, so only links leave the task. Signatures rule out most
+    pairs, and a pair that shares several buckets is compared in the first of them.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         frame = table.to_pandas()
-        found = np.frombuffer(b"".join(frame["small"]), dtype=np.uint8).reshape(-1, HASHES)
+        small = np.frombuffer(b"".join(frame["small"]), dtype=np.uint8).reshape(-1, HASHES)
+        grams = [np.frombuffer(item, dtype=np.uint32) for item in frame["grams"]]
         low = np.flatnonzero(frame["own"] == frame["low"])
         high = np.flatnonzero(frame["own"] == frame["high"])
-        ids, component = frame["doc_id"].to_numpy(), frame["component"].to_numpy()
-        pairs = []
+        _, component = np.unique(frame["component"], return_inverse=True)
+        ids, band, links = frame["doc_id"].to_numpy(), int(frame["band"][0]), []
         for row in low:
-            others = high[(component[high] != component[row]) & (ids[high] != ids[row])]
-            agree = (found[others] == found[row]).mean(axis=1)
-            near = others[agree >= SIMILARITY - SLACK]
-            pairs.append(np.stack([np.full(len(near), ids[row]), ids[near]]))
-        a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), dtype=np.int64)
-        return pa.table({"a": np.maximum(a, b), "b": np.minimum(a, b)})
+            others = high[component[high] != component[row]]
+            same = small[others] == small[row]
+            before = same[:, :band * BAND_ROWS].reshape(len(others), band, BAND_ROWS).all(axis=2).any(axis=1)
+            for other in others[(same.mean(axis=1) >= SIMILARITY - SLACK) & ~before]:
+                if component[other] != component[row] and alike(grams[row], grams[other]):
+                    component[component == component[other]] = component[row]
+                    links.append((ids[row], ids[other]))
+        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
-    return (rows.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
-            .distinct())
+    return rows.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -172,9 +183,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Equal texts are one document from the start. In each band bucket, every document is first
     checked against the smallest id, which joins most groups with one check per document.
-    Where a bucket still holds several components, all pairs across them are compared by
-    signature, and the likely ones by text. So no similar pair that shares a bucket is missed,
-    and a large group of copies is never expanded into its pairs.
+    Where a bucket still holds several components, the pairs across them are compared block by
+    block inside the tasks. So no similar pair that shares a bucket is missed, and no group is ever
+    expanded into a table of its pairs.
 
     Returns doc_id, class_id (the smallest id of the class) and kept (true for that document).
     Documents without words are near only to equal texts; null texts count as empty. Rows that
@@ -189,24 +200,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeats = copies.where("doc_id <> copy_of").select("doc_id")
     sketches = written(sketch(named).dropDuplicates(["doc_id"])
                        .join(repeats, "doc_id", "left_anti"))
-    banded = sketches.select("doc_id", F.posexplode("bands").alias("band", "hash")).select(
-        "doc_id", F.xxhash64("band", "hash").alias("bucket"))
-    shared = written(banded.groupBy("bucket").agg(F.min("doc_id").alias("b"), F.count("*").alias("size"))
-                     .where("size > 1"))
-    members = written(banded.join(shared, "bucket"))
+    banded = sketches.select("doc_id", "grams", F.posexplode("bands").alias("band", "hash")).select(
+        "doc_id", "grams", "band", F.xxhash64("band", "hash").alias("bucket"))
+    blocks = F.greatest(F.count("*") / BLOCK_ROWS, F.sum("grams") / BLOCK_GRAMS).alias("size")
+    shared = written(banded.groupBy("bucket").agg(F.min("doc_id").alias("b"), blocks, F.count("*").alias("rows"))
+                     .where("rows > 1"))
+    members = written(banded.drop("grams").join(shared, "bucket"))
     pairs = written(members.where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct())
-    links = written(verified(pairs, named))
+    # A merge join deals the texts out by id once, whatever the number of documents with partners.
+    partners = members.select("doc_id").distinct().hint("merge")
+    sets = written(shingle_sets(named.join(partners, "doc_id", "left_semi")))
+    links = written(verified(pairs, sets))
     found = written(connected_components(links))
 
-    component = F.coalesce("component", "doc_id").alias("component")
     placed = (members.join(found, members["doc_id"] == found["node"], "left")
-              .select("doc_id", "bucket", "size", component))
-    split = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("bucket"))
-    open_rows = written(placed.join(written(split), "bucket")).join(
-        sketches.select("doc_id", "small"), "doc_id")
-    rest = likely_pairs(in_block_pairs(open_rows, F.col("size"), F.col("doc_id"), BLOCK))
-    more = written(verified(written(rest.join(pairs, ["a", "b"], "left_anti")), named))
+              .select("doc_id", "band", "bucket", "size", F.coalesce("component", "doc_id").alias("component")))
+    split = written(placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
+                    .where("first <> last").select("bucket"))
+    open_rows = written(placed.join(split, "bucket"))
+    compared = open_rows.join(sketches.select("doc_id", "small"), "doc_id").join(sets, "doc_id")
+    more = written(links_across(in_block_pairs(compared, F.col("size"), F.col("doc_id"), 1)))
     everything = links.union(more).union(copies.select("doc_id", "copy_of"))
     classes = connected_components(everything)
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"))

@@ -7,7 +7,6 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +20,7 @@ from tallyho.llm.transducer import byte_names
 
 WINDOW = 1024
 END_ID = 0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LOOSE_SPACE = re.compile(r" \s|\s ")
 
@@ -38,8 +37,8 @@ class WordEncoder:
                  for token, i in tokenizer["model"]["vocab"].items() if token not in special}
         encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks,
                                      special_tokens=special)
-        self.encode = lambda text: encoding.encode(text, allowed_special="all")
-        self.known: dict[str, list[int]] = {}
+        self.encode = lambda text: np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of a whole text, as the tokenizer gives them without added tokens.
@@ -48,15 +47,14 @@ class WordEncoder:
         encoded word by word. Texts with longer white space take the plain way.
         """
         if LOOSE_SPACE.search(text):
-            return np.array(self.encode(text), dtype=np.uint32)
+            return np.frombuffer(self.encode(text), dtype="<u4")
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         first, *words = text.split(" ")
         known = self.known
         for word in set(words).difference(known):
             known[word] = self.encode(" " + word)
-        return np.fromiter(chain(self.encode(first), chain.from_iterable(map(known.__getitem__, words))),
-                           dtype=np.uint32)
+        return np.frombuffer(self.encode(first) + b"".join(map(known.__getitem__, words)), dtype="<u4")
 
 
 @lru_cache(maxsize=1)
