@@ -121,7 +121,7 @@ def made_up_example(rng: random.Random) -> tuple[str, bool]:
 
 @lru_cache(maxsize=1)
 def judge() -> tuple[BoostedTrees, dict[int, float]]:
-    """The trees, and for each kind the lowest threshold that keeps PRECISION on held-out examples."""
+    """The trees, and for each kind the lowest chance above one half that keeps PRECISION on held-out examples."""
     rng, rows, answers = random.Random(7), [], []
     for _ in range(EXAMPLES):
         text, private = made_up_example(rng)
@@ -134,10 +134,9 @@ def judge() -> tuple[BoostedTrees, dict[int, float]]:
     chances, thresholds = trees.chances(rows[half:]), {}
     for kind in (4, 5):
         own = rows[half:, 0] == kind
-        order = np.argsort(-chances[own])
-        exact = np.cumsum(answers[half:][own][order]) / np.arange(1, len(order) + 1)
-        good = np.flatnonzero(exact >= PRECISION)
-        thresholds[kind] = chances[own][order][good[-1]] if len(good) else 2.0
+        likely = [bound for bound in np.unique(chances[own]) if bound > 0.5
+                  and answers[half:][own & (chances >= bound)].mean() >= PRECISION]
+        thresholds[kind] = min(likely, default=2.0)
     return trees, thresholds
 
 
