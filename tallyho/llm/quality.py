@@ -15,9 +15,9 @@ from tallyho.llm.words import mix, slices, word_hashes
 BITS = 20
 STEMS = (4, 5, 7)  # bytes of a word's beginning
 TRAINING_ROWS = 12_000
-KEEP = 0.8
+KEEP = 0.85
 RARE = 8
-TELLING = 4.5  # standard deviations
+TELLING = 4  # standard deviations
 STEPS = 400
 PENALTY = 1e-5
 
@@ -58,15 +58,15 @@ class OrdinalModel:
     def __init__(self, owner: np.ndarray, feature: np.ndarray, grades: np.ndarray):
         """Fit by Adam on the penalised likelihood.
 
-        Only features that the top grade has clearly more or less often than the rest get a
-        weight. Otherwise the many neutral words of a long text would drown the few telling ones.
+        Only features that the top grade has clearly less often than the rest get a weight: good
+        words do not make up for bad ones, and the many neutral words of a long text do not drown them.
         """
         levels = int(grades.max()) + 1
         top = grades == levels - 1
         texts = np.bincount(feature, minlength=1 << BITS)
         with_top = np.bincount(feature, top[owner], 1 << BITS)
         spread = np.sqrt(np.maximum(texts, RARE) * top.mean() * (1 - top.mean()))
-        telling = np.abs(with_top - texts * top.mean()) > TELLING * spread
+        telling = texts * top.mean() - with_top > TELLING * spread
         owner, feature = owner[telling[feature]], feature[telling[feature]]
         share = np.bincount(grades, minlength=levels)[::-1].cumsum()[::-1][1:] / len(grades)
         cuts = -np.log(share / (1 - share))
