@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def is_json_object(col: Column) -> Column:
@@ -28,6 +28,7 @@ def is_blank(col: Column) -> Column:
     return F.coalesce(F.trim(col) == F.lit(""), F.lit(True))
 
 
-def epoch_ms_to_ts(ms: Column) -> Column:
-    """Epoch milliseconds (a long) as a timestamp."""
-    return F.timestamp_millis(ms)
+def epoch_ms_or_null(col: Column) -> Column:
+    """Text of epoch milliseconds as a long, or null outside the years 1 to 9999."""
+    millis = integer_or_null(col)
+    return F.when(millis.between(-62_135_596_800_000, 253_402_300_799_999), millis)

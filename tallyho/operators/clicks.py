@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import periods_array
-from ..functions.text import integer_or_null, is_integer_text, is_json_object
+from ..functions.text import epoch_ms_or_null, integer_or_null, is_integer_text, is_json_object
 
 POSITION = ["topic_partition", "record_offset"]
 
@@ -72,7 +72,7 @@ def _parse_once(df: DataFrame, text: Column, schema: str, name: str) -> DataFram
     holds the text when it is not a JSON object.
     """
     parsed = F.from_json(text, f"{schema}, _corrupt STRING",
-                         {"columnNameOfCorruptRecord": "_corrupt"})
+                         {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
@@ -92,7 +92,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     env = F.col("_env")
     count, stamp, message = env["count"], env["timeStamp"], env["message"]
     weight = integer_or_null(count, "int")
-    millis = integer_or_null(stamp, "bigint")
+    millis = epoch_ms_or_null(stamp)
     envelope_reason = _first_reason([
         (line.isNull() | (F.trim(line) == ""), "empty"),
         (~_is_object(env), "bad_json"),
@@ -121,7 +121,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     for field, name in CLICK_FIELDS:
         value = click[field]
         if name in ("entry_time", "leave_time"):
-            value = F.timestamp_millis(integer_or_null(value, "bigint"))
+            value = F.timestamp_millis(epoch_ms_or_null(value))
         columns.append(value.alias(name))
     return clicked.select(*records.columns, *columns)
 

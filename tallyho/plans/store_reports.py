@@ -166,8 +166,8 @@ def upsert_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commit the profile table after this batch (stored columns as text)."""
-    return commit(spark, "visitor_state", lambda prev: upsert_columns(spark, tables_dir))
+    """Commit the profile table after this batch: first and last visit of every known user."""
+    return commit(spark, "visitor_state", lambda prev: reports.visitor_profiles(spark, tables_dir))
 
 
 def lookup_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,13 +180,14 @@ def lookup_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_clicks(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Deliver every posted body as a topic record, once per request.
 
-    Records go to a folder standing in for the topic, hash-partitioned by record key.
+    Records go to a folder standing in for the topic. Each carries its key, by which the topic
+    chooses a partition, so they need no shuffle here, however common one key is.
     The delivery is a committed version, so a restarted ingest rewrites the same
     batch instead of appending it again.
     """
     use_utc(spark)
     records = ck.publish_clicks(read_table(spark, tables_dir, "posted_clicks"))
-    return commit(spark, "ingest_clicks", lambda prev: records.repartition("record_key"),
+    return commit(spark, "ingest_clicks", lambda prev: records,
                   root=root)
 
 

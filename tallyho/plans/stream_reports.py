@@ -12,13 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import binlog as bl
 from ..operators import changes as ch
+from ..operators import clicks as ck
 from ..operators import visits
 from ..session import job_folder, use_utc
 from ..sources.store import VersionedTable
 from ..sources.tables import read_table
 from ..streaming import jobs
-from ..streaming.sources import distinct_positions, read_stream, stage_stream
+from ..streaming.sources import FreshRecords, read_stream, stage_stream
 from . import change_reports
 from .store_reports import arrival_days, on_day
 
@@ -35,13 +37,17 @@ def _stream(spark: SparkSession, tables_dir: str, table: str, root: str,
 
 
 def _click_stream(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    stream = _stream(spark, tables_dir, "click_lines", root)
-    return distinct_positions(stream, ["topic_partition", "record_offset"])
+    return _stream(spark, tables_dir, "click_lines", root)
 
 
 def _change_stream(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    stream = _stream(spark, tables_dir, "change_lines", root)
-    return distinct_positions(stream, ["topic_partition", "record_offset"])
+    return _stream(spark, tables_dir, "change_lines", root)
+
+
+def _run(stream: DataFrame, handler: jobs.Handler, root: str,
+         position: list[str] = ck.POSITION, earliest: str | None = None) -> None:
+    fresh = FreshRecords(stream.sparkSession, f"{root}/positions", position, earliest)
+    jobs.run(stream, jobs.once_each(fresh, handler), f"{root}/checkpoint")
 
 
 def _final(store: VersionedTable) -> DataFrame:
@@ -54,24 +60,24 @@ def _final(store: VersionedTable) -> DataFrame:
 def stream_hot_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "stream_hot_channels")
     store = VersionedTable(spark, f"{root}/totals")
-    jobs.run(_click_stream(spark, tables_dir, root), jobs.hot_channel_handler(store),
-             f"{root}/checkpoint")
+    _run(_click_stream(spark, tables_dir, root), jobs.hot_channel_handler(store),
+             root)
     return _final(store)
 
 
 def stream_hot_channel_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "stream_hot_channel_windows")
     store = VersionedTable(spark, f"{root}/windows")
-    jobs.run(_click_stream(spark, tables_dir, root),
-             jobs.window_handler(store, "channel_id", 3, "clicks"), f"{root}/checkpoint")
+    _run(_click_stream(spark, tables_dir, root),
+             jobs.window_handler(store, "channel_id", 3, "clicks"), root)
     return _final(store).select("window_start", "window_end", "channel_id", "clicks")
 
 
 def stream_network_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "stream_network_windows")
     store = VersionedTable(spark, f"{root}/windows")
-    jobs.run(_click_stream(spark, tables_dir, root),
-             jobs.window_handler(store, "network", 1, "visits"), f"{root}/checkpoint")
+    _run(_click_stream(spark, tables_dir, root),
+             jobs.window_handler(store, "network", 1, "visits"), root)
     return _final(store).select("window_start", "network", "visits")
 
 
@@ -83,8 +89,8 @@ def _arrival_flags(spark: SparkSession, tables_dir: str, root: str) -> jobs.Arri
 def stream_flag_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "stream_flag_visits")
     flags = _arrival_flags(spark, tables_dir, root)
-    jobs.run(_click_stream(spark, tables_dir, root), jobs.flag_handler(flags, []),
-             f"{root}/checkpoint")
+    _run(_click_stream(spark, tables_dir, root), jobs.flag_handler(flags, []),
+             root)
     return flags.all_flags().select("topic_partition", "record_offset", "user_id",
                                     *visits.FLAG_COLUMNS)
 
@@ -95,7 +101,7 @@ def stream_channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = VersionedTable(spark, f"{root}/report")
     handler = jobs.flag_handler(flags, ["channel_id", "weight"],
                                 jobs.channel_report_sink(store))
-    jobs.run(_click_stream(spark, tables_dir, root), handler, f"{root}/checkpoint")
+    _run(_click_stream(spark, tables_dir, root), handler, root)
     return _final(store).select(
         "row_key", "channel_id", "grain", "period", "pv", "uv", "new_users", "old_users",
         "region_pv", "region_uv", "region_new", "region_old")
@@ -106,7 +112,7 @@ def stream_device_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     flags = _arrival_flags(spark, tables_dir, root)
     store = VersionedTable(spark, f"{root}/report")
     handler = jobs.flag_handler(flags, [], jobs.device_report_sink(store))
-    jobs.run(_click_stream(spark, tables_dir, root), handler, f"{root}/checkpoint")
+    _run(_click_stream(spark, tables_dir, root), handler, root)
     return _final(store)
 
 
@@ -116,8 +122,8 @@ def stream_visitor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_id", F.col("stored_first").alias("first_visit"),
         F.col("stored_last").alias("last_visit"))
     store = VersionedTable(spark, f"{root}/profiles")
-    jobs.run(_click_stream(spark, tables_dir, root), jobs.profile_handler(store, seed),
-             f"{root}/checkpoint")
+    _run(_click_stream(spark, tables_dir, root), jobs.profile_handler(store, seed),
+             root)
     return _final(store)
 
 
@@ -134,7 +140,7 @@ def stream_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = VersionedTable(spark, f"{root}/rejects", keep=None)
     handler = jobs.replica_handler(store, _replica_seed(spark, tables_dir), rejects,
                                    change_reports.topic_position())
-    jobs.run(_change_stream(spark, tables_dir, root), handler, f"{root}/checkpoint")
+    _run(_change_stream(spark, tables_dir, root), handler, root)
     cells, _ = jobs.split_replica_state(_final(store))
     return cells.select(*change_reports.REPLICA_COLUMNS)
 
@@ -142,8 +148,8 @@ def stream_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tap_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "tap_changes")
     store = VersionedTable(spark, f"{root}/printed", keep=None)
-    jobs.run(_change_stream(spark, tables_dir, root), jobs.tap_handler(store),
-             f"{root}/checkpoint")
+    _run(_change_stream(spark, tables_dir, root), jobs.tap_handler(store),
+             root)
     return store.read_all()
 
 
@@ -151,7 +157,7 @@ def stream_capture_binlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "stream_capture_binlog")
     entries = _stream(spark, tables_dir, "binlog_entries", root, arrival="entry_seq")
     store = VersionedTable(spark, f"{root}/lines", keep=None)
-    jobs.run(jobs.captured_images(entries), jobs.capture_handler(store), f"{root}/checkpoint")
+    _run(jobs.captured_images(entries), jobs.capture_handler(store), root, bl.LOG_ROW, "batch_id")
     return store.read_all()
 
 

@@ -61,18 +61,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session has cores.
-
-    Decoding topic records is CPU-bound per record, and a table stored as one large
-    row group would otherwise be decoded by a single task. A scan that already has at
-    least as many partitions as cores (any table at scale) is returned as it is, so no
-    shuffle is added there.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder (or file) of one input table as a stream of new files."""

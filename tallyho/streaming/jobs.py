@@ -7,7 +7,7 @@ version numbered by the batch id. Spark's checkpoint records which batches finis
 after a restart the last unfinished batch is replayed with the same id and the same
 records, finds its version committed (or rewrites it from the same previous
 version), and so never counts anything twice. Records delivered twice at one topic
-position are dropped by a watermarked de-duplication on the position.
+position are passed on once (:class:`~tallyho.streaming.sources.FreshRecords`).
 
 Aggregating inside ``foreachBatch`` rather than with streaming aggregation state also
 means that no click is ever dropped for being late: a late click simply adds to its
@@ -26,11 +26,16 @@ from ..operators import binlog as bl
 from ..operators import clicks as ck
 from ..operators import counters, metrics, visits
 from ..sources.store import VersionedTable
-from .sources import distinct_positions
+from .sources import FreshRecords
 
 Handler = Callable[[DataFrame, int], None]
 
 
+def once_each(fresh: FreshRecords, handler: Handler) -> Handler:
+    """Give ``handler`` only the records that no earlier micro-batch held."""
+    return lambda batch, batch_id: handler(fresh.of(batch, batch_id), batch_id)
+
+
 def run(stream: DataFrame, handler: Handler, checkpoint: str,
         available_now: bool = True) -> None:
     """Run ``handler`` on every micro-batch of ``stream`` and wait for the query.
@@ -220,7 +225,6 @@ def capture_handler(store: VersionedTable) -> Handler:
 
 
 def captured_images(entries: DataFrame) -> DataFrame:
-    """Row images of a stream of polled entries with their change lines, each log row once."""
+    """Row images of a stream of polled entries with their change lines."""
     images = bl.row_images(bl.drop_transaction_markers(entries))
-    lines = images.select(*bl.LOG_ROW, "executed_at", bl.change_line(images).alias("line"))
-    return distinct_positions(lines, bl.LOG_ROW, arrival="executed_at")
+    return images.select(*bl.LOG_ROW, "batch_id", bl.change_line(images).alias("line"))

@@ -11,14 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.store import VersionedTable
 from ..sources.tables import SCHEMAS
 
-# Copies of one record share their position and arrival time, so de-duplication keyed
-# by position only needs to remember positions for as long as arrivals can be out of
-# order; this bounds the de-duplication state.
-ARRIVAL_DELAY = "1 hour"
-
-
 def stage_stream(records: DataFrame, folder: str, arrival: str, files: int) -> None:
     """Write ``records`` to ``folder`` as ``files`` Parquet files in arrival order.
 
@@ -44,7 +39,36 @@ def read_stream(spark: SparkSession, folder: str, table: str,
     return reader.parquet(folder)
 
 
-def distinct_positions(stream: DataFrame, position: list[str],
-                       arrival: str = "record_ts", delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Drop records delivered twice at one topic position, with bounded state."""
-    return stream.withWatermark(arrival, delay).dropDuplicatesWithinWatermark(position)
+class FreshRecords:
+    """Passes each record on once, over all micro-batches and restarts of a job.
+
+    Each micro-batch commits the positions it passed on. A later batch leaves those out, however
+    late a copy arrives, and a replayed batch ignores its own positions, so it gets the same
+    records again. Only the range of offsets that a batch holds is read back.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, position: list[str],
+                 earliest: str | None = None):
+        """``earliest`` names the column whose smallest value decides between unequal copies."""
+        self.passed = VersionedTable(spark, root, keep=None)
+        self.position, self.earliest = position, earliest
+
+    def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The records of a micro-batch that no earlier one held, each once."""
+        fresh = self._one_each(batch)
+        earlier = [self.passed.path(v) for v in self.passed.versions() if v < batch_id]
+        if earlier:
+            offset = self.position[1]
+            low, high = batch.agg(F.min(offset), F.max(offset)).first()
+            known = batch.sparkSession.read.parquet(*earlier)
+            fresh = fresh.join(known.filter(F.col(offset).between(low, high)), self.position,
+                               "left_anti")
+        self.passed.apply(batch_id, lambda _: fresh.select(*self.position))
+        return fresh.select(*batch.columns)
+
+    def _one_each(self, batch: DataFrame) -> DataFrame:
+        if self.earliest is None:
+            return batch.dropDuplicates(self.position)
+        rest = F.struct(*[c for c in batch.columns if c not in self.position])
+        return (batch.groupBy(*self.position).agg(F.min_by(rest, self.earliest).alias("_row"))
+                .select(*self.position, "_row.*"))

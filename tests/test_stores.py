@@ -100,24 +100,50 @@ def test_replayed_micro_batch_does_not_double_count(spark):
     assert rows_of_spark(store.current()) == [("7", 4)]
 
 
-def test_stream_restart_resumes_from_checkpoint(spark):
+def test_stream_survives_any_order_and_a_stop_before_its_commit(spark):
+    """One topic partition after the other, with a stop between the store write and the commit."""
+    from tallyho.plans import click_reports
+    from tallyho.streaming import sources
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     root = tempfile.mkdtemp(prefix="restart-", dir="/tmp")
     lines = spark.read.parquet(f"{tables}/click_lines.parquet")
-    # The topic delivers in arrival order: the restart happens at an arrival time.
-    cut = F.lit(datetime.datetime(2026, 4, 15))
-    first, second = lines.filter(F.col("record_ts") < cut), lines.filter(F.col("record_ts") >= cut)
-    from tallyho.plans import click_reports
-    from tallyho.streaming import sources
     store = VersionedTable(spark, f"{root}/totals")
-    for part in (first, second):
-        part.write.mode("append").parquet(f"{root}/source")
-        stream = sources.distinct_positions(
-            sources.read_stream(spark, f"{root}/source", "click_lines"),
-            ["topic_partition", "record_offset"])
-        jobs.run(stream, jobs.hot_channel_handler(store), f"{root}/checkpoint")
-    expected = click_reports.hot_channels(spark, tables)
-    assert rows_of_spark(store.current()) == rows_of_spark(expected)
+    parts = [row[0] for row in lines.select("topic_partition").distinct().collect()]
+    for turn, part in enumerate(sorted(parts, reverse=True)):
+        lines.filter(F.col("topic_partition") == part).coalesce(1).write.mode("append").parquet(f"{root}/source")
+        stream = sources.read_stream(spark, f"{root}/source", "click_lines")
+        fresh = sources.FreshRecords(spark, f"{root}/positions", ["topic_partition", "record_offset"])
+        job = jobs.once_each(fresh, jobs.hot_channel_handler(store))
+        jobs.run(stream, job, f"{root}/checkpoint")
+        if turn == 0:
+            os.remove(f"{root}/checkpoint/commits/0")
+            os.remove(f"{root}/checkpoint/commits/.0.crc")
+    # Everything delivered once more.
+    lines.coalesce(1).write.mode("append").parquet(f"{root}/source")
+    jobs.run(sources.read_stream(spark, f"{root}/source", "click_lines"), job, f"{root}/checkpoint")
+    assert rows_of_spark(store.current()) == rows_of_spark(click_reports.hot_channels(spark, tables))
+
+
+def test_replayed_poll_batches_keep_the_earliest_copy(spark):
+    from tallyho.streaming import sources
+    fresh = sources.FreshRecords(spark, tempfile.mkdtemp(prefix="polls-", dir="/tmp"),
+                                 ["log_file", "log_offset"], "batch_id")
+    polled = lambda *rows: spark.createDataFrame(rows, "log_file string, log_offset long, batch_id long, line string")
+    first = polled(("a", 1, 9, "late"), ("a", 1, 2, "early"), ("a", 2, 2, "x"))
+    second = polled(("a", 1, 10, "again"), ("a", 3, 10, "y"))
+    taken = lambda batch, n: sorted(row.line for row in fresh.of(batch, n).collect())
+    assert [taken(first, 0), taken(second, 1), taken(second, 1)] == [["early", "x"], ["y"], ["y"]]
+
+
+def test_bad_click_records_are_rejected_and_the_rest_goes_on(spark):
+    # Made-up records: single quotes, a count with a line break, and a time beyond all calendars.
+    from tallyho.operators import clicks
+    lines = ["{'count':1,'message':'{}','timeStamp':1}", '{"count":"1\\n","message":"{}","timeStamp":1}',
+             '{"count":1,"message":"{}","timeStamp":9223372036854775807}', '{"count":1,"message":"{}","timeStamp":1}']
+    records = spark.createDataFrame([(0, i, line) for i, line in enumerate(lines)],
+                                    "topic_partition int, record_offset long, line string")
+    reasons = {row.record_offset: row.reason for row in clicks.decode_records(records).collect()}
+    assert reasons == {0: "bad_json", 1: "bad_count", 2: "bad_timestamp", 3: "missing_click_field"}
 
 
 def test_one_batch_feeds_several_metrics(spark):
