@@ -74,6 +74,27 @@ def publish_changes(entries: DataFrame) -> DataFrame:
             .select(*LOG_ROW, "record_key", F.col("line").alias("value")))
 
 
+def first_images(entries: DataFrame) -> DataFrame:
+    """The first image of every replica row in the log: ``table_name, row_key, is_before, columns``.
+
+    An update shows a row before and after; the key of each image comes from its own cells.
+    Copies from a repeated poll batch share a position and content, so they change nothing.
+    """
+    image = lambda after, cells: F.struct(F.lit(after).alias("after"), cells.alias("columns"))
+    before, after = image(0, F.col("row.before")), image(1, F.col("row.after"))
+    images = (F.when(F.col("op") == "INSERT", F.array(after))
+              .when(F.col("op") == "DELETE", F.array(before)).otherwise(F.array(before, after)))
+    rows = (entries.filter((F.col("entry_type") == "ROWDATA") & F.col("op").isin(*OPS))
+            .select("log_file", "log_offset", "db_name", "table_name", "op",
+                    F.posexplode("rows").alias("row_index", "row"))
+            .select(*LOG_ROW, "db_name", "table_name", F.inline(images)))
+    return (rows.groupBy("table_name", row_key(F.col("db_name"), F.col("table_name"), F.col("columns"))
+                         .alias("row_key"))
+            .agg(F.min(F.struct(*LOG_ROW, "after", "columns")).alias("first"))
+            .select("table_name", "row_key", (F.col("first.after") == 0).alias("is_before"),
+                    "first.columns"))
+
+
 def keyed_images(entries: DataFrame) -> DataFrame:
     """Unique row images with their replica row keys and log positions."""
     images = row_images(drop_transaction_markers(entries))

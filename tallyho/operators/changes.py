@@ -106,10 +106,16 @@ def decode_changes(records: DataFrame, keep_arrival: bool = False) -> DataFrame:
             .select(*cols).dropDuplicates(POSITION))
 
 
-def change_rejects(records: DataFrame) -> DataFrame:
+def change_rejects(records: DataFrame, payload: str = "line") -> DataFrame:
     """Every distinct record that does not decode, with the first reason, line unchanged."""
     return (decode_change_records(records).filter(F.col("reason").isNotNull())
-            .select(*POSITION, "reason", "line").dropDuplicates(POSITION))
+            .select(*POSITION, "reason", payload).dropDuplicates(POSITION))
+
+
+def last_value(columns: Column, name: str) -> Column:
+    """The trimmed value of the last cell with this name, or null."""
+    named = F.filter(columns, lambda c: c["name"] == name)
+    return F.trim(F.get(F.reverse(named), 0)["value"])
 
 
 def written(columns: Column, op: Column) -> Column:

@@ -84,8 +84,8 @@ def decode_records(records: DataFrame) -> DataFrame:
     """Decode every record (duplicates included) into envelope and click columns.
 
     Adds ``reason`` (null when the record is a valid click), ``envelope_ok``,
-    ``weight``, ``event_time``, ``message`` and the twelve click columns. This is a
-    narrow, per-record step; callers de-duplicate after pruning what they need.
+    ``weight``, ``event_time``, ``message``, the twelve click columns and ``visit_key``,
+    which is equal where all twelve fields are equal as text. This is a narrow, per-record step; callers de-duplicate after pruning what they need.
     """
     line = F.col("line")
     enveloped = _parse_once(records, line, ENVELOPE_SCHEMA, "_env")
@@ -118,6 +118,8 @@ def decode_records(records: DataFrame) -> DataFrame:
         F.when(missing_field, F.lit("missing_click_field")))
     columns = [F.col("_env_reason").isNull().alias("envelope_ok"), "weight", "event_time",
                "message", reason.alias("reason")]
+    texts = F.to_json(F.struct(*[click[field].alias(field) for field, _ in CLICK_FIELDS]))
+    columns.append(F.sha2(texts, 256).alias("visit_key"))
     for field, name in CLICK_FIELDS:
         value = click[field]
         if name in ("entry_time", "leave_time"):

@@ -1,10 +1,10 @@
-"""Traffic metrics over flagged clicks.
+"""Traffic metrics over views and visitors.
 
-Every metric is one ``groupBy`` over clicks fanned out to their hour, day and month
-periods. Visitors are counted as flags (a visitor's first click in the period), not
-as distinct counts, so each metric is a plain sum that Spark aggregates partially on
-the map side: a hot channel or carrier costs one partial row per task, not a skewed
-shuffle partition. Flags come from :mod:`tallyho.operators.visits`.
+The input rows come from :func:`tallyho.operators.visits.views_and_visitors`, or are flagged
+clicks with ``views`` set to 1. Visitors are counted as flags (a visitor's first click in the
+period), not as distinct counts, so each metric is a plain sum that Spark aggregates partially
+on the map side: a hot channel or carrier costs one partial row per task, not a skewed shuffle
+partition. Sums are taken by hour first; only those small totals are fanned out to periods.
 """
 
 from __future__ import annotations
@@ -17,42 +17,34 @@ from ..functions.periods import GRAINS, LEGACY_DEVICE_KEY, LEGACY_HOUR_12, SECON
 GRAIN_KEYS = ["grain", "period"]
 
 
-def with_periods(flagged: DataFrame, keep: list[str]) -> DataFrame:
-    """Three rows per flagged click: ``grain, period`` and ``is_first`` for that grain."""
-    periods = F.array(*[
-        F.struct(F.lit(g).alias("grain"),
-                 F.date_format("event_time", pattern).alias("period"),
-                 F.col(f"is_first_{g}").alias("is_first"))
-        for g, pattern, _ in GRAINS])
-    return flagged.select(*keep, "is_new", F.inline(periods))
-
-
-def _count(cond: Column) -> Column:
-    return F.count_if(cond).cast("bigint")
-
-
-def pv() -> Column:
-    return F.sum("weight").cast("bigint")
-
+def _total(value: Column) -> Column:
+    return F.sum(value).cast("bigint")
 
-def uv() -> Column:
-    return _count(F.col("is_first"))
 
+def traffic_by(rows: DataFrame, dims: list[str], measures: dict[str, str]) -> DataFrame:
+    """The shared shape of the period metrics: sums per ``dims`` and period.
 
-def new_users() -> Column:
-    return _count(F.col("is_new"))
-
-
-def old_users() -> Column:
-    return _count(F.col("is_first") & ~F.col("is_new"))
-
-
-def traffic_by(flagged: DataFrame, dims: list[str], measures: dict[str, Column]) -> DataFrame:
-    """The shared shape of the period metrics: group by ``dims`` and period."""
-    keep = list(dict.fromkeys(dims + ["weight"]))
-    return (with_periods(flagged, keep)
-            .groupBy(*dims, *GRAIN_KEYS)
-            .agg(*[expr.alias(name) for name, expr in measures.items()]))
+    ``measures`` maps output columns to ``weight`` (of all clicks), ``views`` (clicks),
+    ``visitors`` (first clicks in the period), ``new`` and ``old`` (visitors by novelty).
+    """
+    wanted = sorted(set(measures.values()))
+    is_new = F.col("is_new")
+    by_hour = {"views": F.sum("views"), "new": F.count_if(is_new)}
+    if "weight" in wanted:
+        by_hour["weight"] = F.sum(F.col("weight") * F.col("views"))
+    for grain, _, _ in GRAINS:
+        first = F.col(f"is_first_{grain}")
+        by_hour[f"visitors_{grain}"] = F.count_if(first)
+        by_hour[f"old_{grain}"] = F.count_if(first & ~is_new)
+    hourly = (rows.groupBy(*dims, F.date_trunc("hour", "event_time").alias("_hour"))
+              .agg(*[total.alias(f"_{name}") for name, total in by_hour.items()]))
+    periods = F.array(*[
+        F.struct(F.lit(grain).alias("grain"), F.date_format("_hour", pattern).alias("period"),
+                 *[F.col(f"_{m}" if m in by_hour else f"_{m}_{grain}").alias(f"_sum_{m}")
+                   for m in wanted])
+        for grain, pattern, _ in GRAINS])
+    return (hourly.select(*dims, F.inline(periods)).groupBy(*dims, *GRAIN_KEYS)
+            .agg(*[_total(F.col(f"_sum_{m}")).alias(name) for name, m in measures.items()]))
 
 
 def hot_channels(clicks: DataFrame) -> DataFrame:
@@ -60,55 +52,51 @@ def hot_channels(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("channel_id").agg(F.sum("weight").cast("bigint").alias("clicks"))
 
 
-def channel_pv_uv(flagged: DataFrame) -> DataFrame:
-    return traffic_by(flagged, ["channel_id"], {"pv": pv(), "uv": uv()})
+def channel_pv_uv(rows: DataFrame) -> DataFrame:
+    return traffic_by(rows, ["channel_id"], {"pv": "weight", "uv": "visitors"})
 
 
-def channel_freshness(flagged: DataFrame) -> DataFrame:
-    return traffic_by(flagged, ["channel_id"],
-                      {"new_users": new_users(), "old_users": old_users()})
+def channel_freshness(rows: DataFrame) -> DataFrame:
+    return traffic_by(rows, ["channel_id"], {"new_users": "new", "old_users": "old"})
 
 
-def channel_region(flagged: DataFrame) -> DataFrame:
-    return traffic_by(flagged, ["channel_id", "country", "province", "city"],
-                      {"pv": F.count("*").cast("bigint"), "uv": uv(),
-                       "new_users": new_users(), "old_users": old_users()})
+def channel_region(rows: DataFrame) -> DataFrame:
+    return traffic_by(rows, ["channel_id", "country", "province", "city"],
+                      {"pv": "views", "uv": "visitors", "new_users": "new", "old_users": "old"})
 
 
-def usage_by(flagged: DataFrame, dim: str) -> DataFrame:
+def usage_by(rows: DataFrame, dim: str) -> DataFrame:
     """Visits, new and returning visitors per value of ``dim`` (carrier, browser)."""
-    return traffic_by(flagged, [dim], {"visits": F.count("*").cast("bigint"),
-                                       "new_users": new_users(), "old_users": old_users()})
+    return traffic_by(rows, [dim], {"visits": "views", "new_users": "new", "old_users": "old"})
 
 
-def channel_report(flagged: DataFrame) -> DataFrame:
+def channel_report(rows: DataFrame) -> DataFrame:
     """The wide channel row: PV/UV, freshness and region counters in one aggregation."""
-    report = traffic_by(flagged, ["channel_id"], {
-        "pv": pv(), "uv": uv(), "new_users": new_users(), "old_users": old_users(),
-        "region_pv": F.count("*").cast("bigint"), "region_uv": uv(),
-        "region_new": new_users(), "region_old": old_users()})
+    report = traffic_by(rows, ["channel_id"], {
+        "pv": "weight", "uv": "visitors", "new_users": "new", "old_users": "old",
+        "region_pv": "views", "region_uv": "visitors", "region_new": "new", "region_old": "old"})
     return report.select(F.concat_ws(":", "channel_id", "period").alias("row_key"), "*")
 
 
-def site_traffic(flagged: DataFrame) -> DataFrame:
+def site_traffic(rows: DataFrame) -> DataFrame:
     """Site-wide views, clicks and visitors per period; visitors are first-in-period
     flags, which equal the distinct users of the period under site scope."""
-    site = traffic_by(flagged, [], {"pv": pv(), "clicks": F.count("*").cast("bigint"),
-                                    "uv": uv(), "new_users": new_users()})
+    site = traffic_by(rows, [], {"pv": "weight", "clicks": "views", "uv": "visitors",
+                                 "new_users": "new"})
     return site.withColumn("old_users", F.col("uv") - F.col("new_users"))
 
 
-def channel_distinct_visitors(channel_flagged: DataFrame) -> DataFrame:
-    """Distinct visitors per channel and period from channel-scope flags."""
-    return traffic_by(channel_flagged, ["channel_id"], {"uv": uv(), "new_users": new_users()})
+def channel_distinct_visitors(rows: DataFrame) -> DataFrame:
+    """Distinct visitors per channel and period from channel-scope visits."""
+    return traffic_by(rows, ["channel_id"], {"uv": "visitors", "new_users": "new"})
 
 
-def device_report(flagged: DataFrame) -> DataFrame:
+def device_report(rows: DataFrame) -> DataFrame:
     """Per-second carrier and browser counters, each click counted once."""
-    count = F.count("*").cast("bigint")
-    new = _count(F.col("is_new"))
-    old = _count(F.col("is_first_hour") & ~F.col("is_new"))
-    return (flagged.groupBy(F.date_format("event_time", SECOND_KEY).alias("row_key"))
+    count = _total(F.col("views"))
+    new = F.count_if(F.col("is_new")).cast("bigint")
+    old = F.count_if(F.col("is_first_hour") & ~F.col("is_new")).cast("bigint")
+    return (rows.groupBy(F.date_format("event_time", SECOND_KEY).alias("row_key"))
             .agg(count.alias("network_count"), new.alias("network_new"),
                  old.alias("network_old"), count.alias("browser_count"),
                  new.alias("browser_new"), old.alias("browser_old")))
@@ -128,12 +116,12 @@ def top_channels_daily(clicks: DataFrame, k: int = 10) -> DataFrame:
             .select("day", "rank", "channel_id", "clicks"))
 
 
-def _legacy_rows(flagged: DataFrame) -> DataFrame:
-    """Per click, the rows the legacy sinks add to: one per period label and sink."""
-    one = F.lit(1).cast("bigint")
+def _legacy_rows(rows: DataFrame) -> DataFrame:
+    """Per input row, what the legacy sinks add: one row per period label and sink."""
+    one = F.col("views").cast("bigint")
     zero = F.lit(0).cast("bigint")
     new = F.col("is_new").cast("bigint")
-    weight = F.col("weight").cast("bigint")
+    weight = F.col("weight").cast("bigint") * F.col("views")
 
     def row(pattern: str, pvuv: bool, rest: bool) -> Column:
         return F.struct(
@@ -147,12 +135,12 @@ def _legacy_rows(flagged: DataFrame) -> DataFrame:
             (new if rest else zero).alias("region_new"),
             (new if rest else zero).alias("region_old"))
 
-    rows = F.array(row("yyyyMMddHH", True, False), row(LEGACY_HOUR_12, False, True),
-                   row("yyyyMMdd", True, True), row("yyyyMM", True, True))
-    return flagged.select("channel_id", F.inline(rows))
+    added = F.array(row("yyyyMMddHH", True, False), row(LEGACY_HOUR_12, False, True),
+                    row("yyyyMMdd", True, True), row("yyyyMM", True, True))
+    return rows.select("channel_id", F.inline(added))
 
 
-def channel_report_as_written(flagged: DataFrame) -> DataFrame:
+def channel_report_as_written(rows: DataFrame) -> DataFrame:
     """Channel counters as the legacy jobs computed them, for migration parity checks.
 
     Every first-visit flag equals ``is_new``; PV/UV label hours on a 24-hour clock and
@@ -161,16 +149,16 @@ def channel_report_as_written(flagged: DataFrame) -> DataFrame:
     """
     measures = ["pv", "uv", "new_users", "old_users", "region_pv", "region_uv",
                 "region_new", "region_old"]
-    return (_legacy_rows(flagged)
+    return (_legacy_rows(rows)
             .groupBy(F.concat_ws(":", "channel_id", "period").alias("row_key"))
             .agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
 
 
-def device_report_as_written(flagged: DataFrame) -> DataFrame:
+def device_report_as_written(rows: DataFrame) -> DataFrame:
     """Device counters as the legacy jobs keyed and tripled them, for parity checks."""
-    count = (F.count("*") * 3).cast("bigint")
+    count = (F.sum("views") * 3).cast("bigint")
     new = (F.count_if(F.col("is_new")) * 3).cast("bigint")
-    return (flagged.groupBy(F.date_format("event_time", LEGACY_DEVICE_KEY).alias("row_key"))
+    return (rows.groupBy(F.date_format("event_time", LEGACY_DEVICE_KEY).alias("row_key"))
             .agg(count.alias("network_count"), new.alias("network_new"),
                  new.alias("network_old"), count.alias("browser_count"),
                  new.alias("browser_new"), new.alias("browser_old")))

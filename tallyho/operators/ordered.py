@@ -26,7 +26,10 @@ def running_max(df: DataFrame, keys: list[str], range_col: Column, order: list[s
     within_w = (Window.partitionBy(*keys, "_range").orderBy(*order)
                 .rowsBetween(Window.unboundedPreceding, upper))
     within = ranged.withColumn("_within", F.max(value).over(within_w))
-    per_range = ranged.groupBy(*keys, "_range").agg(F.max(value).alias("_range_max"))
+    # With all columns in the maximum, both uses of the rows share one shuffle of the input.
+    rest = [c for c in ranged.columns if c not in [*keys, "_range", value]]
+    per_range = (ranged.groupBy(*keys, "_range").agg(F.max(F.struct(value, *rest)).alias("_top"))
+                 .select(*keys, "_range", F.col("_top")[value].alias("_range_max")))
     before_w = (Window.partitionBy(*keys).orderBy("_range")
                 .rowsBetween(Window.unboundedPreceding, -1))
     before = per_range.select(*keys, "_range",

@@ -4,20 +4,17 @@ A click is *new* when its user has no earlier visit, and *first* in an hour, day
 month when the user's previous visit falls in an earlier period of that grain. With
 clicks ordered by ``(event_time, topic_partition, record_offset)``, the previous click
 lies in an earlier period exactly when the click is the earliest of its user in that
-period. So the flags come from aggregations, not from a window over each user: the
-earliest click per (user, hour) is found with a partial (map-side) ``min``, rolled up
-to days, months and the whole history on ever smaller tables, and marked back on the
-clicks with one join on the topic position. A user holding a large share of all clicks
-never lands in a single task.
+period. So the flags come from the earliest click per (user, hour), found with a partial
+(map-side) ``min``, and a look at the user's previous hour with a click. A user holding a
+large share of all clicks never lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import integer_or_null
-from ..session import stage
 from .clicks import POSITION
 from .ordered import running_max
 
@@ -55,78 +52,65 @@ def attach_profile(clicks: DataFrame, visitor_state: DataFrame) -> DataFrame:
                     "stored_first", "stored_last"))
 
 
-def _period_firsts(clicks: DataFrame, keys: list[str]) -> list[tuple[str, DataFrame]]:
-    """Earliest click position per key and period, for each unit and for all time.
+def first_visits(clicks: DataFrame, profiles: DataFrame | None = None,
+                 scope: str = "site") -> DataFrame:
+    """The clicks that are first of their visitor in an hour, with their four flags.
 
-    Only the hourly minimum reads the clicks; it is written once and days, months and
-    all time are rolled up from it, each a much smaller aggregation.
-    """
-    position = F.struct(*[F.col(c) for c in ORDER])
-    hour = stage(clicks.groupBy(*keys, F.date_trunc("hour", "event_time").alias("bucket"))
-                 .agg(F.min(position).alias("first")), "period_firsts")
-    day = (hour.groupBy(*keys, F.date_trunc("day", "bucket").alias("bucket"))
-           .agg(F.min("first").alias("first")))
-    month = (hour.groupBy(*keys, F.date_trunc("month", "bucket").alias("bucket"))
-             .agg(F.min("first").alias("first")))
-    ever = hour.groupBy(*keys).agg(F.min("first").alias("first"))
-    return [("hour", hour), ("day", day), ("month", month), ("ever", ever)]
-
-
-def flag_visits(clicks: DataFrame, profiles: DataFrame | None = None,
-                scope: str = "site") -> DataFrame:
-    """Add ``is_new, is_first_hour, is_first_day, is_first_month`` to every click.
+    Only these clicks can carry a flag: the first click of a day or month is also the first
+    of its hour. The minimum per visitor and hour is combined on the map side, so a visitor
+    with a large share of all clicks costs one partial row per task and hour; the window then
+    sees at most one row per visitor and hour. All columns of ``clicks`` are kept.
 
     ``scope="site"`` keys the visitor state by user alone, so a visitor is credited to
     the channel of their first click in a period; ``scope="channel"`` keys it by user
     and channel. ``profiles`` (from :func:`known_profiles`) act as one earlier visit
     at ``stored_last`` before all of a known user's clicks; site scope only.
     """
-    keys = ["user_id"] if scope == "site" else ["user_id", "channel_id"]
     if profiles is not None and scope != "site":
         raise ValueError("stored profiles are kept per user; use scope='site'")
-    # The clicks feed five aggregations and the final join; writing them once to the
-    # checkpoint folder spares four re-decodes and cuts the lineage there.
-    clicks = stage(clicks, "flag_visits")
-    marks = []
-    null_bool = F.lit(None).cast("boolean")
-    for unit, firsts in _period_firsts(clicks, keys):
-        first = F.col("first")
-        if unit != "ever":
-            marks.append(firsts.select(
-                first["topic_partition"].alias("topic_partition"),
-                first["record_offset"].alias("record_offset"),
-                *[F.lit(u == unit).alias(u) for u in UNITS],
-                null_bool.alias("is_new"),
-                *[null_bool.alias(f"over_{u}") for u in UNITS]))
-            continue
-        if profiles is not None:
-            firsts = firsts.join(profiles.select("user_id", "stored_last"), "user_id", "left")
-            known = F.col("stored_last").isNotNull()
-            overrides = [F.when(known, F.date_trunc(u, first["event_time"])
-                                > F.date_trunc(u, F.col("stored_last"))).alias(f"over_{u}")
-                         for u in UNITS]
-            is_new = ~known
-        else:
-            overrides = [null_bool.alias(f"over_{u}") for u in UNITS]
-            is_new = F.lit(True)
-        marks.append(firsts.select(
-            first["topic_partition"].alias("topic_partition"),
-            first["record_offset"].alias("record_offset"),
-            *[F.lit(False).alias(u) for u in UNITS],
-            is_new.alias("is_new"),
-            *overrides))
-    marked = marks[0]
-    for m in marks[1:]:
-        marked = marked.unionByName(m)
-    marked = marked.groupBy(*POSITION).agg(
-        *[F.max(u).alias(u) for u in UNITS],
-        F.max("is_new").alias("is_new"),
-        *[F.max(f"over_{u}").alias(f"over_{u}") for u in UNITS])
-    return (clicks.join(marked, POSITION, "left")
-            .withColumn("is_new", F.coalesce(F.col("is_new"), F.lit(False)))
-            .withColumns({f"is_first_{u}": F.coalesce(F.col(f"over_{u}"), F.col(u), F.lit(False))
-                          for u in UNITS})
-            .drop(*UNITS, *[f"over_{u}" for u in UNITS]))
+    keys = ["user_id"] if scope == "site" else ["user_id", "channel_id"]
+    columns = ORDER + [c for c in clicks.columns if c not in ORDER]
+    firsts = (clicks.groupBy(*[F.col(k).alias(f"_{k}") for k in keys],
+                             F.date_trunc("hour", "event_time").alias("_hour"))
+              .agg(F.min(F.struct(*columns)).alias("_first")))
+    previous = F.lag("_hour").over(Window.partitionBy(*[f"_{k}" for k in keys]).orderBy("_hour"))
+    if profiles is not None:
+        stored = profiles.select(F.col("user_id").alias("_user_id"), "stored_last")
+        firsts = firsts.join(stored, "_user_id", "left")
+        previous = F.coalesce(previous, F.col("stored_last"))
+    firsts = firsts.withColumn("_previous", previous)
+    is_new = F.col("_previous").isNull()
+    later = [(is_new | (F.date_trunc(u, "_hour") > F.date_trunc(u, "_previous")))
+             .alias(f"is_first_{u}") for u in UNITS]
+    return firsts.select(*[F.col("_first")[c].alias(c) for c in clicks.columns],
+                         is_new.alias("is_new"), *later)
+
+
+def flag_visits(clicks: DataFrame, profiles: DataFrame | None = None,
+                scope: str = "site") -> DataFrame:
+    """Add ``is_new, is_first_hour, is_first_day, is_first_month`` to every click.
+
+    See :func:`first_visits`. The flags are joined on the topic position, by which the
+    de-duplicated clicks are partitioned already. Metrics need no flags on every click;
+    they take the smaller :func:`views_and_visitors`.
+    """
+    flags = first_visits(clicks, profiles, scope).select(*POSITION, *FLAG_COLUMNS)
+    return clicks.join(flags, POSITION, "left").fillna(False, FLAG_COLUMNS)
+
+
+def views_and_visitors(clicks: DataFrame, profiles: DataFrame | None = None,
+                       scope: str = "site") -> DataFrame:
+    """Rows whose sums are the traffic metrics: every click as a view, every first as a visitor.
+
+    Views have ``views`` 1 and no flag set; visitors (:func:`first_visits`) have ``views`` 0 and
+    their flags. So flags never travel back to the clicks, and metrics sum both kinds of rows.
+    """
+    # Valid clicks have a user. Asking for it here gives both kinds of rows the same input
+    # columns, so that Spark decodes and de-duplicates the clicks once for both.
+    views = clicks.filter(F.col("user_id").isNotNull()).select(
+        *clicks.columns, *[F.lit(False).alias(c) for c in FLAG_COLUMNS], F.lit(1).alias("views"))
+    visitors = first_visits(clicks, profiles, scope).withColumn("views", F.lit(0))
+    return views.unionByName(visitors)
 
 
 def arrival_range(width_seconds: int = 3600) -> Column:

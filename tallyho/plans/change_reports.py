@@ -179,3 +179,47 @@ def replicate_binlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     images = bl.keyed_images(binlog_entries(spark, tables_dir))
     cells, _ = replica_from_changes(images, F.col("position"))
     return cells.select(*REPLICA_COLUMNS)
+
+
+def replica_rejects_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many change records could not be decoded, per UTC day of arrival and reason."""
+    rejects = ch.change_rejects(change_lines(spark, tables_dir), "record_ts")
+    return (rejects.groupBy(F.date_format("record_ts", "yyyyMMdd").alias("day"), "reason")
+            .agg(F.count("*").alias("rejects")))
+
+
+def cart_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What lies in carts per commodity, with the commodity's current name and price."""
+    nothing = F.lit(0)
+    demand = cart_replica(spark, tables_dir).groupBy("commodity_id").agg(
+        F.count("*").alias("cart_rows"), F.count_distinct("user_id").alias("users"),
+        F.coalesce(F.sum("commodity_num"), nothing).alias("quantity"),
+        F.coalesce(F.sum("amount"), nothing).cast("decimal(22,2)").alias("amount"))
+    details = typed_commodity_replica(spark, tables_dir).select(
+        "row_key", "name", "type_id", "activity_price")
+    key = F.concat(F.lit("mall_commodity:"), F.col("commodity_id").cast("string"))
+    return demand.join(details, key == F.col("row_key"), "left").select(
+        "commodity_id", "name", "type_id", "activity_price", "cart_rows", "users", "quantity", "amount")
+
+
+def replica_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replica cells that differ from what the next log entries show the row held.
+
+    Only rows whose first image in those entries is a before image tell what the replica
+    should hold. Values are compared without outer spaces; null counts as absent.
+    """
+    keys = ["table_name", "row_key"]
+    shown = bl.first_images(binlog_entries(spark, tables_dir)).filter("is_before")
+    absent = F.lit(None).cast("string")
+    source = (shown.select(*keys, F.posexplode("columns").alias("place", "cell"))
+              .groupBy(*keys, F.col("cell.name").alias("column_name"))
+              .agg(F.max(F.struct("place", "cell.value")).alias("last"))
+              .select(*keys, "column_name", absent.alias("replica_value"),
+                      F.col("last.value").alias("source_value")))
+    replica = (replicate_tables(spark, tables_dir).join(shown.select(*keys), keys, "left_semi")
+               .select(*keys, "column_name", F.col("value").alias("replica_value"),
+                       absent.alias("source_value")))
+    both = (source.unionByName(replica).groupBy(*keys, "column_name")
+            .agg(F.max("replica_value").alias("replica_value"),
+                 F.max("source_value").alias("source_value")))
+    return both.filter(~F.trim("replica_value").eqNullSafe(F.trim("source_value")))

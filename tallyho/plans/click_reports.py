@@ -29,15 +29,16 @@ def valid_clicks(spark: SparkSession, tables_dir: str,
     return ck.decode_clicks(click_lines(spark, tables_dir), columns)
 
 
-def site_flagged(spark: SparkSession, tables_dir: str, columns: list[str],
-                 with_profiles: bool = False) -> DataFrame:
-    """Valid clicks with site-scope visit flags, optionally continuing stored profiles."""
-    wanted = list(dict.fromkeys(["user_id", "event_time"] + columns))
-    clicks = valid_clicks(spark, tables_dir, wanted)
-    profiles = None
-    if with_profiles:
-        profiles = visits.known_profiles(read_table(spark, tables_dir, "visitor_state"))
-    return visits.flag_visits(clicks, profiles)
+def stored_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.known_profiles(read_table(spark, tables_dir, "visitor_state"))
+
+
+def site_traffic_rows(spark: SparkSession, tables_dir: str, columns: list[str],
+                      with_profiles: bool = False) -> DataFrame:
+    """Views and site-scope visitors of all valid clicks, optionally continuing stored profiles."""
+    clicks = valid_clicks(spark, tables_dir, ["user_id", "event_time"] + columns)
+    profiles = stored_profiles(spark, tables_dir) if with_profiles else None
+    return visits.views_and_visitors(clicks, profiles)
 
 
 def decode_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +63,8 @@ def expand_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return site_flagged(spark, tables_dir, []).select(
-        *ck.POSITION, "user_id", "event_time", *FLAGS)
+    clicks = valid_clicks(spark, tables_dir, ["user_id", "event_time"])
+    return visits.flag_visits(clicks).select(*ck.POSITION, "user_id", "event_time", *FLAGS)
 
 
 def flag_visits_channel_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,8 +74,9 @@ def flag_visits_channel_scope(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def flag_visits_with_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return site_flagged(spark, tables_dir, [], with_profiles=True).select(
-        *ck.POSITION, "user_id", *FLAGS)
+    clicks = valid_clicks(spark, tables_dir, ["user_id", "event_time"])
+    flagged = visits.flag_visits(clicks, stored_profiles(spark, tables_dir))
+    return flagged.select(*ck.POSITION, "user_id", *FLAGS)
 
 
 def attach_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,53 +107,58 @@ def hot_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_pv_uv(spark: SparkSession, tables_dir: str, with_profiles: bool = False) -> DataFrame:
-    flagged = site_flagged(spark, tables_dir, ["channel_id", "weight"], with_profiles)
-    return metrics.channel_pv_uv(flagged)
+    rows = site_traffic_rows(spark, tables_dir, ["channel_id", "weight"], with_profiles)
+    return metrics.channel_pv_uv(rows)
 
 
 def channel_freshness(spark: SparkSession, tables_dir: str,
                       with_profiles: bool = False) -> DataFrame:
-    flagged = site_flagged(spark, tables_dir, ["channel_id", "weight"], with_profiles)
-    return metrics.channel_freshness(flagged)
+    rows = site_traffic_rows(spark, tables_dir, ["channel_id"], with_profiles)
+    return metrics.channel_freshness(rows)
 
 
 def channel_region(spark: SparkSession, tables_dir: str, with_profiles: bool = False) -> DataFrame:
-    flagged = site_flagged(spark, tables_dir,
-                           ["channel_id", "country", "province", "city", "weight"], with_profiles)
-    return metrics.channel_region(flagged)
+    dims = ["channel_id", "country", "province", "city"]
+    rows = site_traffic_rows(spark, tables_dir, dims, with_profiles)
+    return metrics.channel_region(rows)
 
 
 def network_usage(spark: SparkSession, tables_dir: str, with_profiles: bool = False) -> DataFrame:
-    flagged = site_flagged(spark, tables_dir, ["network", "weight"], with_profiles)
-    return metrics.usage_by(flagged, "network")
+    rows = site_traffic_rows(spark, tables_dir, ["network"], with_profiles)
+    return metrics.usage_by(rows, "network")
 
 
 def browser_usage(spark: SparkSession, tables_dir: str, with_profiles: bool = False) -> DataFrame:
-    flagged = site_flagged(spark, tables_dir, ["browser", "weight"], with_profiles)
-    return metrics.usage_by(flagged, "browser")
+    rows = site_traffic_rows(spark, tables_dir, ["browser"], with_profiles)
+    return metrics.usage_by(rows, "browser")
 
 
 def channel_report(spark: SparkSession, tables_dir: str, with_profiles: bool = False) -> DataFrame:
-    flagged = site_flagged(spark, tables_dir, ["channel_id", "weight"], with_profiles)
-    return metrics.channel_report(flagged)
+    rows = site_traffic_rows(spark, tables_dir, ["channel_id", "weight"], with_profiles)
+    return metrics.channel_report(rows)
+
+
+def channel_report_with_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What one batch of clicks adds to the channel counters of a store with known visitors."""
+    return channel_report(spark, tables_dir, with_profiles=True)
 
 
 def device_report(spark: SparkSession, tables_dir: str, with_profiles: bool = False) -> DataFrame:
-    flagged = site_flagged(spark, tables_dir, [], with_profiles)
-    return metrics.device_report(flagged)
+    rows = site_traffic_rows(spark, tables_dir, [], with_profiles)
+    return metrics.device_report(rows)
 
 
 def channel_report_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flagged = site_flagged(spark, tables_dir, ["channel_id", "weight"])
-    return metrics.channel_report_as_written(flagged)
+    rows = site_traffic_rows(spark, tables_dir, ["channel_id", "weight"])
+    return metrics.channel_report_as_written(rows)
 
 
 def device_report_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.device_report_as_written(site_flagged(spark, tables_dir, []))
+    return metrics.device_report_as_written(site_traffic_rows(spark, tables_dir, []))
 
 
 def site_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.site_traffic(site_flagged(spark, tables_dir, ["weight"])).select(
+    return metrics.site_traffic(site_traffic_rows(spark, tables_dir, ["weight"])).select(
         "grain", "period", "pv", "clicks", "uv", "new_users", "old_users")
 
 
@@ -161,8 +168,8 @@ def top_channels_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def channel_distinct_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clicks = valid_clicks(spark, tables_dir, ["user_id", "channel_id", "event_time", "weight"])
-    return metrics.channel_distinct_visitors(visits.flag_visits(clicks, scope="channel"))
+    clicks = valid_clicks(spark, tables_dir, ["user_id", "channel_id", "event_time"])
+    return metrics.channel_distinct_visitors(visits.views_and_visitors(clicks, scope="channel"))
 
 
 def approx_channel_uv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ the same steps once per micro-batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,87 +53,115 @@ def stored_channel(spark: SparkSession, tables_dir: str,
     return counters.split_channel_key(wide).filter(F.col("period").isNotNull()).drop("grain")
 
 
-def _with_grain(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select("channel_id", grain_of_label(F.col("period")).alias("grain"), "period",
-                     *columns)
+class Metric(NamedTuple):
+    """One counter store: its key, its measures, what it starts from and what clicks add."""
 
+    keys: list[str]
+    measures: list[str]
+    seed: DataFrame | None
+    deltas: Callable[[DataFrame], DataFrame]
 
-def _channel_job(spark: SparkSession, tables_dir: str, job: str, extra: list[str],
-                 qualifiers: dict[str, str],
-                 deltas_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Flag against stored profiles, aggregate deltas, add them to the stored cells."""
-    measures = list(qualifiers)
-    flagged = reports.site_flagged(spark, tables_dir, ["channel_id", "weight"] + extra,
-                                   with_profiles=True)
-    deltas = deltas_of(flagged).select(*CHANNEL_KEYS, *measures)
-    base = stored_channel(spark, tables_dir, qualifiers)
-    totals = commit(spark, job, lambda prev: counters.add_counts(
-        prev if prev is not None else base, deltas, CHANNEL_KEYS, measures))
-    return totals
 
+def channel_region_totals(rows: DataFrame) -> DataFrame:
+    """Region counters summed over geography: per-click sums, so no region step is needed."""
+    return metrics.traffic_by(rows, ["channel_id"], {
+        "region_pv": "views", "region_uv": "visitors", "region_new": "new", "region_old": "old"})
 
-def channel_pv_uv_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    totals = _channel_job(spark, tables_dir, "channel_pv_uv_counters", [],
-                          counters.CHANNEL_PV_UV, metrics.channel_pv_uv)
-    write_profiles(spark, tables_dir)
-    return _with_grain(totals, ["pv", "uv"])
 
+def click_metrics(spark: SparkSession, tables_dir: str) -> dict[str, Metric]:
+    """The six click metrics, counted from flagged rows and added to the stored counters."""
+    def channel(qualifiers: dict[str, str], report: Callable[[DataFrame], DataFrame]) -> Metric:
+        return Metric(CHANNEL_KEYS, list(qualifiers), stored_channel(spark, tables_dir, qualifiers),
+                      lambda rows: report(rows).select(*CHANNEL_KEYS, *qualifiers))
 
-def channel_freshness_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    totals = _channel_job(spark, tables_dir, "channel_freshness_counters", [],
-                          counters.CHANNEL_FRESHNESS, metrics.channel_freshness)
-    return _with_grain(totals, ["new_users", "old_users"])
+    def usage(dim: str) -> Metric:
+        measures = ["visits", "new_users", "old_users"]
+        return Metric([dim, "period"], measures, None,
+                      lambda rows: metrics.usage_by(rows, dim).select(dim, "period", *measures))
 
+    hot = counters.stored_measures(counter_cells(spark, tables_dir), "channelrealhot",
+                                   counters.HOT_CHANNEL, key="channel_id")
+    return {"hot_channels": Metric(["channel_id"], ["clicks"], hot, metrics.hot_channels),
+            "channel_pv_uv": channel(counters.CHANNEL_PV_UV, metrics.channel_pv_uv),
+            "channel_freshness": channel(counters.CHANNEL_FRESHNESS, metrics.channel_freshness),
+            "channel_region": channel(counters.CHANNEL_REGION, channel_region_totals),
+            "network_usage": usage("network"), "browser_usage": usage("browser")}
+
+
+def add_batch(spark: SparkSession, tables_dir: str, job: str, metric: Metric, rows: DataFrame,
+              root: str | None) -> DataFrame:
+    """Add the clicks to one metric's stored totals, and put rejected records aside.
+
+    Both are committed below ``root``. Running a job again with the same root finds its batch
+    committed and counts nothing twice; without a root, every call starts afresh.
+    """
+    root = root or job_folder(spark, job)
+    commit(spark, job, lambda _: reports.click_rejects(spark, tables_dir), root=f"{root}/rejects")
+    deltas = metric.deltas(rows)
+    return commit(spark, job, lambda _: deltas if metric.seed is None else counters.add_counts(
+        metric.seed, deltas, metric.keys, metric.measures), root=f"{root}/totals")
+
+
+def _traffic_job(spark: SparkSession, tables_dir: str, job: str, metric: str, columns: list[str],
+                 root: str | None) -> DataFrame:
+    """Flag visits against stored profiles and add the batch to a metric's totals."""
+    rows = reports.site_traffic_rows(spark, tables_dir, columns, with_profiles=True)
+    return add_batch(spark, tables_dir, job, click_metrics(spark, tables_dir)[metric], rows, root)
 
-def _region_deltas(flagged: DataFrame) -> DataFrame:
-    """Region counters summed over geography: per-click sums, so no region step is needed."""
-    report = metrics.channel_region(flagged)
-    return (report.groupBy(*CHANNEL_KEYS)
-            .agg(F.sum("pv").alias("region_pv"), F.sum("uv").alias("region_uv"),
-                 F.sum("new_users").alias("region_new"), F.sum("old_users").alias("region_old")))
 
+def _with_grain(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    return df.select(key, grain_of_label(F.col("period")).alias("grain"), "period", *columns)
 
-def channel_region_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    totals = _channel_job(spark, tables_dir, "channel_region_counters",
-                          ["country", "province", "city"], counters.CHANNEL_REGION,
-                          _region_deltas)
-    return totals.select("channel_id", "period", *counters.CHANNEL_REGION)
 
+def channel_pv_uv_counters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Views and visitors per channel and period, and the visitors' new profiles."""
+    root = root or job_folder(spark, "channel_pv_uv_counters")
+    totals = _traffic_job(spark, tables_dir, "channel_pv_uv_counters", "channel_pv_uv",
+                          ["channel_id", "weight"], root)
+    commit(spark, "visitor_state", lambda _: reports.visitor_profiles(spark, tables_dir),
+           root=f"{root}/profiles")
+    return _with_grain(totals, "channel_id", ["pv", "uv"])
 
-def device_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    measures = list(counters.DEVICE)
-    deltas = metrics.device_report(reports.site_flagged(spark, tables_dir, [],
-                                                        with_profiles=True))
+
+def channel_freshness_counters(spark: SparkSession, tables_dir: str,
+                               root: str | None = None) -> DataFrame:
+    totals = _traffic_job(spark, tables_dir, "channel_freshness_counters", "channel_freshness",
+                          ["channel_id"], root)
+    return _with_grain(totals, "channel_id", ["new_users", "old_users"])
+
+
+def channel_region_counters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    totals = _traffic_job(spark, tables_dir, "channel_region_counters", "channel_region",
+                          ["channel_id"], root)
+    return totals.select(*CHANNEL_KEYS, *counters.CHANNEL_REGION)
+
+
+def device_counters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     base = counters.stored_measures(counter_cells(spark, tables_dir), "device", counters.DEVICE)
-    return commit(spark, "device_counters", lambda prev: counters.add_counts(
-        prev if prev is not None else base, deltas, ["row_key"], measures))
+    device = Metric(["row_key"], list(counters.DEVICE), base, metrics.device_report)
+    rows = reports.site_traffic_rows(spark, tables_dir, [], with_profiles=True)
+    return add_batch(spark, tables_dir, "device_counters", device, rows, root)
 
 
-def network_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    usage = reports.network_usage(spark, tables_dir, with_profiles=True)
-    return commit(spark, "network_counters", lambda prev: usage if prev is None else
-                  counters.add_counts(prev, usage, ["network", "grain", "period"],
-                                      ["visits", "new_users", "old_users"]))
+def network_counters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    totals = _traffic_job(spark, tables_dir, "network_counters", "network_usage", ["network"], root)
+    return _with_grain(totals, "network", ["visits", "new_users", "old_users"])
 
 
-def browser_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    usage = reports.browser_usage(spark, tables_dir, with_profiles=True)
-    return commit(spark, "browser_counters", lambda prev: usage if prev is None else
-                  counters.add_counts(prev, usage, ["browser", "grain", "period"],
-                                      ["visits", "new_users", "old_users"]))
+def browser_counters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    totals = _traffic_job(spark, tables_dir, "browser_counters", "browser_usage", ["browser"], root)
+    return _with_grain(totals, "browser", ["visits", "new_users", "old_users"])
 
 
 def hot_channel_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.hot_channels(spark, tables_dir)
 
 
-def hot_channel_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hot_channel_counters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Stored channel totals plus this batch's click weight per channel."""
-    base = counters.stored_measures(counter_cells(spark, tables_dir), "channelrealhot",
-                                    counters.HOT_CHANNEL, key="channel_id")
-    deltas = hot_channel_deltas(spark, tables_dir)
-    return commit(spark, "hot_channel_counters", lambda prev: counters.add_counts(
-        prev if prev is not None else base, deltas, ["channel_id"], ["clicks"]))
+    clicks = reports.valid_clicks(spark, tables_dir, ["channel_id", "weight"])
+    return add_batch(spark, tables_dir, "hot_channel_counters",
+                     click_metrics(spark, tables_dir)["hot_channels"], clicks, root)
 
 
 def accumulate_counters(spark: SparkSession, tables_dir: str,
@@ -165,11 +194,6 @@ def upsert_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.upsert_columns(state, profile_updates(spark, tables_dir), "user_id")
 
 
-def write_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Commit the profile table after this batch: first and last visit of every known user."""
-    return commit(spark, "visitor_state", lambda prev: reports.visitor_profiles(spark, tables_dir))
-
-
 def lookup_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     clicks = reports.valid_clicks(spark, tables_dir, ["user_id"])

@@ -9,6 +9,8 @@ archive they run unchanged.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from ..sources.store import VersionedTable
 from ..sources.tables import read_table
 from ..streaming import jobs
 from ..streaming.sources import FreshRecords, read_stream, stage_stream
-from . import change_reports
+from . import change_reports, store_reports
 from .store_reports import arrival_days, on_day
 
 # Micro-batches a backfill is cut into.
@@ -73,6 +75,51 @@ def stream_hot_channel_windows(spark: SparkSession, tables_dir: str) -> DataFram
     return _final(store).select("window_start", "window_end", "channel_id", "clicks")
 
 
+def stream_processing_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click weight per channel in 3-second windows of the clock that the job runs on.
+
+    All clicks of a micro-batch have the time at which Spark planned it. The checkpoint keeps that
+    time, so a replayed batch falls into the same window.
+    """
+    root = job_folder(spark, "stream_processing_time_windows")
+    store = VersionedTable(spark, f"{root}/windows")
+    stream = _click_stream(spark, tables_dir, root).withColumn("processed_at", F.current_timestamp())
+    _run(stream, jobs.window_handler(store, "channel_id", 3, "clicks", "processed_at"), root)
+    return _final(store).select("window_start", "window_end", "channel_id", "clicks")
+
+
+def stream_run_metrics(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The whole click job: six metrics from one read of the stream, each in its own store.
+
+    Visits are flagged once per micro-batch and shared. Rejected records and the visitor
+    profiles have stores of their own. With the ``root`` of an earlier run, the job goes on
+    where that one stopped, and records that it has counted change nothing.
+    """
+    root = root or job_folder(spark, "stream_run_metrics")
+    flags = _arrival_flags(spark, tables_dir, root)
+    store = lambda name, keep=3: VersionedTable(spark, f"{root}/{name}", keep)
+    metrics = store_reports.click_metrics(spark, tables_dir)
+    sinks = [jobs.fold_counts(store(name), metric.keys, metric.measures, metric.deltas, metric.seed)
+             for name, metric in metrics.items()]
+
+    def count(flagged: DataFrame, batch_id: int) -> None:
+        rows = flagged.withColumn("views", F.lit(1))
+        for sink in sinks:
+            sink(rows, batch_id)
+
+    columns = ["channel_id", "weight", "network", "browser"]
+    handler = jobs.together(jobs.reject_handler(store("rejects", None)),
+                            jobs.profile_handler(store("profiles"), _profile_seed(spark, tables_dir)),
+                            jobs.flag_handler(flags, columns, count))
+    _run(_click_stream(spark, tables_dir, root), handler, root)
+    cells = [_final(store(name)).select(
+        F.lit(name).alias("metric"), F.concat_ws(":", *metric.keys).alias("row_key"),
+        F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
+                           for m in metric.measures])))
+        for name, metric in metrics.items()]
+    return reduce(DataFrame.unionByName, cells)
+
+
 def stream_network_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "stream_network_windows")
     store = VersionedTable(spark, f"{root}/windows")
@@ -86,6 +133,11 @@ def _arrival_flags(spark: SparkSession, tables_dir: str, root: str) -> jobs.Arri
     return jobs.ArrivalFlags(spark, f"{root}/flags", profiles)
 
 
+def _profile_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.known_profiles(read_table(spark, tables_dir, "visitor_state")).select(
+        "user_id", F.col("stored_first").alias("first_visit"), F.col("stored_last").alias("last_visit"))
+
+
 def stream_flag_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "stream_flag_visits")
     flags = _arrival_flags(spark, tables_dir, root)
@@ -118,12 +170,9 @@ def stream_device_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_visitor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = job_folder(spark, "stream_visitor_profiles")
-    seed = visits.known_profiles(read_table(spark, tables_dir, "visitor_state")).select(
-        "user_id", F.col("stored_first").alias("first_visit"),
-        F.col("stored_last").alias("last_visit"))
     store = VersionedTable(spark, f"{root}/profiles")
-    _run(_click_stream(spark, tables_dir, root), jobs.profile_handler(store, seed),
-             root)
+    handler = jobs.profile_handler(store, _profile_seed(spark, tables_dir))
+    _run(_click_stream(spark, tables_dir, root), handler, root)
     return _final(store)
 
 

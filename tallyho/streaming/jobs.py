@@ -73,12 +73,17 @@ def clicks_of(batch: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def fold_counts(store: VersionedTable, keys: list[str], measures: list[str],
-                deltas_of: Callable[[DataFrame], DataFrame]) -> Handler:
-    """A handler that adds each batch's deltas to the store's totals."""
+                deltas_of: Callable[[DataFrame], DataFrame],
+                seed: DataFrame | None = None) -> Handler:
+    """A handler that adds each batch's deltas to the store's totals, which start at ``seed``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         deltas = deltas_of(batch)
-        store.apply(batch_id, lambda prev: deltas if prev is None else
-                    counters.add_counts(prev, deltas, keys, measures))
+
+        def fold(prev: DataFrame | None) -> DataFrame:
+            totals = seed if prev is None else prev
+            return deltas if totals is None else counters.add_counts(totals, deltas, keys, measures)
+
+        store.apply(batch_id, fold)
     return handle
 
 
@@ -87,11 +92,15 @@ def hot_channel_handler(store: VersionedTable) -> Handler:
         clicks_of(b, ["channel_id", "weight"])))
 
 
-def window_handler(store: VersionedTable, dim: str, seconds: int, measure: str) -> Handler:
-    """Per-window totals of ``dim``: ``clicks`` sums weight, ``visits`` counts clicks."""
+def window_handler(store: VersionedTable, dim: str, seconds: int, measure: str,
+                   clock: str = "event_time") -> Handler:
+    """Per-window totals of ``dim``: ``clicks`` sums weight, ``visits`` counts clicks.
+
+    ``clock`` is the time that places a click: its own, or a column of the stream.
+    """
     def deltas(batch: DataFrame) -> DataFrame:
-        clicks = clicks_of(batch, ["event_time", dim, "weight"])
-        win = F.window("event_time", f"{seconds} seconds")
+        clicks = clicks_of(batch, [clock, dim, "weight"])
+        win = F.window(clock, f"{seconds} seconds")
         value = F.sum("weight") if measure == "clicks" else F.count("*")
         return (clicks.groupBy(win.alias("w"), dim)
                 .agg(value.cast("bigint").alias(measure))
@@ -144,13 +153,18 @@ def flag_handler(flags: ArrivalFlags, columns: list[str],
     return handle
 
 
+def reject_handler(rejects: VersionedTable) -> Handler:
+    """Put the records of each batch that are no valid click aside, with the reason."""
+    return lambda batch, batch_id: rejects.apply(batch_id, lambda _: ck.click_rejects(batch)) and None
+
+
 def channel_report_sink(store: VersionedTable) -> Callable[[DataFrame, int], None]:
     keys = ["row_key", "channel_id", "grain", "period"]
     measures = ["pv", "uv", "new_users", "old_users", "region_pv", "region_uv",
                 "region_new", "region_old"]
 
     def handle(flagged: DataFrame, batch_id: int) -> None:
-        deltas = metrics.channel_report(flagged)
+        deltas = metrics.channel_report(flagged.withColumn("views", F.lit(1)))
         store.apply(batch_id, lambda prev: deltas if prev is None else
                     counters.add_counts(prev, deltas, keys, measures))
     return handle
@@ -160,7 +174,7 @@ def device_report_sink(store: VersionedTable) -> Callable[[DataFrame, int], None
     measures = list(counters.DEVICE)
 
     def handle(flagged: DataFrame, batch_id: int) -> None:
-        deltas = metrics.device_report(flagged)
+        deltas = metrics.device_report(flagged.withColumn("views", F.lit(1)))
         store.apply(batch_id, lambda prev: deltas if prev is None else
                     counters.add_counts(prev, deltas, ["row_key"], measures))
     return handle
