@@ -1,7 +1,8 @@
-"""Benchmark passages inside training documents: rare word runs, then local alignment."""
+"""Benchmark passages inside training documents: shared word pairs, then local alignment."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyho.llm.words import shingles, slices, word_hashes
 
-SEED_WORDS = 3
-SEED_SHARE = 0.5
+SEED_WORDS = 2
 MIN_WORDS = 8
 SCORE = 0.6
 ITEMS_PER_PASS = 20_000
@@ -84,20 +84,26 @@ def run_counts(docs: DataFrame, seeds: Seeds) -> np.ndarray:
     return total
 
 
-def rarest(seeds: Seeds, counts: np.ndarray, share: float) -> np.ndarray:
-    """Marks the given share of each item's runs that the fewest documents hold."""
+def needed(seeds: Seeds, counts: np.ndarray, score: float) -> np.ndarray:
+    """Marks so many runs of each item that every passage of at least ``score`` holds one of them.
+
+    An item of n words loses 0.5 at each break between its matched words, so such a passage still
+    holds (2 * score - 1) * n - 1 of the item's word pairs or more. All but one of that many may be
+    left out, whichever they are: those that most documents hold.
+    """
     order = np.lexsort((seeds.place, counts, seeds.item))
     sizes = np.bincount(seeds.item)
     rank = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    held = np.ceil((2 * score - 1) * seeds.counts - 1 - 1e-9).astype(np.int64)
     chosen = np.zeros(len(order), dtype=bool)
-    chosen[order] = rank < np.ceil(share * np.repeat(sizes, sizes))
+    chosen[order] = rank < np.repeat(sizes - np.maximum(held - 1, 0), sizes)
     return chosen
 
 
 def passages(docs: DataFrame, items: list, score: float) -> DataFrame:
     """Documents that hold one of these items, with the best alignment of each."""
     seeds = Seeds([item.text for item in items])
-    seeds.use(rarest(seeds, run_counts(docs, seeds), SEED_SHARE))
+    seeds.use(needed(seeds, run_counts(docs, seeds), score))
     ids = pa.array([item.item_id for item in items])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,23 +115,32 @@ def passages(docs: DataFrame, items: list, score: float) -> DataFrame:
             where, seed = seeds.hits(keys)
             # Hits on nearly the same diagonal of a document and an item share a window.
             item, doc = seeds.item[seed], owner[where]
-            width = seeds.counts[item]
-            start = (places[where] - seeds.place[seed]) // np.maximum(width // 2, 1)
-            spots = np.unique(np.stack([item, doc, start]), axis=1) if len(item) else np.zeros((3, 0), int)
-            found = []
-            for one in np.unique(spots[0]):
+            start = (places[where] - seeds.place[seed]) // np.maximum(seeds.counts[item] // 2, 1)
+            least = start.min(initial=0)
+            span = start.max(initial=0) - least + 1
+            spots = np.unique((item * len(batch) + doc) * span + start - least)
+            item, doc, start = spots // span // len(batch), spots // span % len(batch), spots % span + least
+            bits, known, found = (hashes & np.uint64(0xFFFF)).astype(np.uint16), np.zeros(1 << 16, dtype=bool), []
+            ones, lows = np.unique(item, return_index=True)
+            for one, first, last in zip(ones, lows, [*lows[1:], len(item)]):
                 size = int(seeds.counts[one])
-                _, near, begin = spots[:, spots[0] == one]
-                begin = begin * max(size // 2, 1) - size // 4
-                wide = np.arange(2 * size)
-                for low in range(0, len(near), max(1, CELLS // len(wide))):
-                    part = slice(low, low + max(1, CELLS // len(wide)))
-                    at = begin[part, None] + wide
-                    inside = (at >= 0) & (at < counts[near[part], None])
-                    words = hashes[np.where(inside, firsts[near[part], None] + at, 0)]
-                    scores = align(seeds.words[one], np.where(inside, words, np.uint64(0))) / size
-                    found += [(near[low + i], one, scores[i], max(0, int(begin[low + i])))
+                half, room = max(size // 2, 1), math.ceil(2 * max(0, 1 - score) * size)  # for added words
+                wide = np.arange(half + size + 2 * room)
+                own = (seeds.words[one] & np.uint64(0xFFFF)).astype(np.int64)
+                known[own] = True
+                step = max(1, CELLS // len(wide))
+                for low in range(first, last, step):
+                    near, begin = doc[low:min(low + step, last)], start[low:min(low + step, last)] * half
+                    at = begin[:, None] - room + wide
+                    inside = (at >= 0) & (at < counts[near, None])
+                    at = np.where(inside, firsts[near, None] + at, 0)
+                    # A passage has no more points than words that the item has too.
+                    able = np.flatnonzero((known[bits[at]] & inside).sum(axis=1) >= score * size)
+                    words = np.where(inside[able], hashes[at[able]], np.uint64(0))
+                    scores = align(seeds.words[one], words) / size
+                    found += [(near[able[i]], one, scores[i], max(0, int(begin[able[i]]) - size // 4))
                               for i in np.flatnonzero(scores >= score)]
+                known[own] = False
             columns = list(zip(*found)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(columns[0], pa.int64())),
@@ -143,7 +158,7 @@ def passages(docs: DataFrame, items: list, score: float) -> DataFrame:
 def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) -> DataFrame:
     """Find exact and edited copies of benchmark items in documents.
 
-    Every item gives its three-word runs; those that the fewest documents hold are its seeds.
+    Every item gives its word pairs as seeds, but for a few common ones that no copy depends on.
     Wherever a document holds a seed, the item is aligned with the words around it. A passage
     counts if its alignment reaches ``score`` of a perfect one. The items are the small side:
     they are taken in passes of bounded size, each over all documents.

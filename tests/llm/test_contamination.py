@@ -31,6 +31,22 @@ def test_planted_passages(spark):
     assert found == expected
 
 
+def test_heavily_edited_copies(spark):
+    # Made-up words; copies with every fifth or fourth word replaced, and with a word added after every second.
+    rng = random.Random(5)
+    items = [[f"w{rng.randrange(5000)}" for _ in range(n)] for n in (8, 15, 24, 40, 56)]
+    bodies, expected = [], set()
+    for i, item in enumerate(items):
+        copies = [["edited" if k % every == every - 1 else word for k, word in enumerate(item)] for every in (5, 4)]
+        copies.append([part for k, word in enumerate(item) for part in ([word, "added"] if k % 2 else [word])])
+        for copy in copies:
+            expected.add((len(bodies), i))
+            bodies.append(" ".join(["before"] * 90 + copy + ["after"] * 90))
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(row.doc_id, row.item_id) for row in contamination.contaminated(documents(spark, bodies), benchmark).collect()}
+    assert found == expected
+
+
 def test_benchmark_items_in_documents(spark):
     docs, benchmark = read(spark, "documents"), read(spark, "benchmark")
     plain = lambda text: " ".join((text or "").lower().split())
