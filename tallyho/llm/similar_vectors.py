@@ -1,7 +1,8 @@
-"""Near-duplicate embeddings, found by sorting random projections."""
+"""Near-duplicate embeddings, found among vectors on the same side of random planes."""
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -11,23 +12,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyho.llm.components import connected_components, in_block_pairs, with_smallest, written
+from tallyho.llm.words import mix
 
 COSINE = 0.95
 NEIGHBOURS = 64
 MISS = 1e-3
 BLOCK = 1024
+CELL_ROWS = 4096
+STRIP = 256
 
 
-def passes_needed(rows: int, cosine: float = COSINE, neighbours: int = NEIGHBOURS,
-                  miss: float = MISS) -> int:
-    """Passes after which a pair at the threshold has been neighbours but for a chance ``miss``.
+def planes_and_passes(rows: int, cosine: float = COSINE, neighbours: int = NEIGHBOURS,
+                      miss: float = MISS) -> tuple[int, int]:
+    """Planes per pass, and passes after which a pair at the threshold was missed with chance ``miss``.
 
-    Two vectors stay close in the order if they agree in enough leading hash bits to leave
-    about ``neighbours`` rows between them. More rows need more bits, and so more passes.
+    Evenly spread vectors would have about ``neighbours`` to a cell. All vectors of a cell are compared,
+    however many there are, so the chance does not depend on how the vectors are spread.
     """
+    planes = math.ceil(math.log2(rows / neighbours)) if rows > CELL_ROWS else 0
+    if planes <= 0:
+        return 0, 1
     agree = 1 - math.acos(cosine) / math.pi
-    bits = max(1.0, math.log2(max(rows, 2) / neighbours))
-    return max(4, math.ceil(math.log(miss) / math.log1p(-agree**bits * 0.8)))
+    return planes, math.ceil(math.log(miss) / math.log1p(-agree**planes))
+
+
+def short(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded size, so memory does not depend on batch settings."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -38,69 +51,119 @@ def unit_rows(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def order_keys(vectors: DataFrame, passes: int) -> DataFrame:
-    """Each vector once per pass, with 62 sign bits of random projections as one number."""
-
-    def projected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
-                rows = unit_rows(part.column("embedding"))
-                for turn in range(passes):
-                    planes = np.random.default_rng(turn).standard_normal((rows.shape[1], 62))
-                    key = (rows @ planes > 0) @ (1 << np.arange(61, -1, -1, dtype=np.int64))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(part), turn, dtype=np.int32)), pa.array(key),
-                         part.column("vec_id"), part.column("embedding")],
-                        names=["turn", "key", "vec_id", "embedding"])
+def cells_of(rows: np.ndarray, turn: int, planes: int) -> np.ndarray:
+    """The cell of each vector in a pass: one bit for its side of each random plane."""
+    normals = np.random.default_rng(turn).standard_normal((rows.shape[1], planes))
+    sides = (rows @ normals > 0) @ (1 << np.arange(planes, dtype=np.int64))
+    return sides.astype(np.int64) + (turn << planes)
+
+
+def crowded_cells(vectors: DataFrame, planes: int, passes: int) -> dict[int, int]:
+    """The cells with more than CELL_ROWS vectors, and into how many blocks each is cut."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in short(batches):
+            rows = unit_rows(batch.column("embedding"))
+            for turn in range(passes):
+                cells, sizes = np.unique(cells_of(rows, turn, planes), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(sizes)], names=["cell", "size"])
+
+    sizes = (vectors.select("embedding").mapInArrow(counted, "cell long, size long")
+             .groupBy("cell").agg(F.sum("size").alias("size")).where(F.col("size") > CELL_ROWS))
+    return {cell: -(-2 * size // CELL_ROWS) for cell, size in sizes.collect()}
+
+
+def in_cells(vectors: DataFrame, planes: int, passes: int) -> DataFrame:
+    """Each vector once per pass with its cell, or once per pair of blocks in a crowded cell."""
+    crowded = crowded_cells(vectors, planes, passes)
+    large = np.array(sorted(crowded), dtype=np.int64)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in short(batches):
+            rows, ids = unit_rows(batch.column("embedding")), batch.column("vec_id").to_numpy()
+
+            def part(cells: np.ndarray, low: np.ndarray, high: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+                taken = pa.array(chosen)
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(cells), pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32)),
+                     batch.column("vec_id").take(taken), batch.column("embedding").take(taken)],
+                    names=["cell", "low", "high", "vec_id", "embedding"])
+
+            for turn in range(passes):
+                cells = cells_of(rows, turn, planes)
+                full = np.isin(cells, large)
+                small = np.flatnonzero(~full)
+                yield part(cells[small], np.zeros(len(small)), np.zeros(len(small)), small)
+                for cell in np.unique(cells[full]):
+                    blocks, chosen = crowded[int(cell)], np.flatnonzero(cells == cell)
+                    own = (mix(ids[chosen].astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+                    for other in range(blocks):
+                        apart = own != other
+                        mine = own[apart]
+                        yield part(np.full(len(mine), cell), np.minimum(mine, other), np.maximum(mine, other),
+                                   chosen[apart])
 
     return vectors.select("vec_id", "embedding").mapInArrow(
-        projected, "turn int, key long, vec_id long, embedding array<float>")
+        dealt, "cell long, low int, high int, vec_id long, embedding array<float>")
+
 
+def joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of the numbers below ``size`` that each is connected with by these pairs."""
+    label = np.arange(size)
+    while True:
+        least = np.minimum(label[left], label[right])
+        new = label.copy()
+        for ends in (left, right):
+            np.minimum.at(new, label[ends], least)
+            np.minimum.at(new, ends, least)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
 
-def neighbour_links(ordered: DataFrame, cosine: float, neighbours: int) -> DataFrame:
-    """Links between sorted rows at most ``neighbours`` apart, each to its first linked one.
 
-    One link a row is enough to connect whatever the window connects: a row with several
-    partners also links them to each other's groups through a small union-find.
+def cell_links(dealt: DataFrame, cosine: float) -> DataFrame:
+    """Links that connect whatever pairs within a cell reach the threshold.
+
+    The rows of a cell stand together. One link a row is enough: to the first row of the cell that
+    it is connected with.
     """
 
+    def linked(table: pa.Table, group: np.ndarray) -> pa.RecordBatch:
+        rows = unit_rows(table.column("embedding").combine_chunks())
+        ids, ends = table.column("vec_id").to_numpy(), np.searchsorted(group, group, "right")
+        label = np.arange(len(ids))
+        for low in range(0, len(ids), STRIP):
+            high = ends[min(low + STRIP, len(ids)) - 1]
+            i, j = np.nonzero(rows[low:low + STRIP] @ rows[low:high].T >= cosine)
+            good = (j > i) & (group[low + i] == group[low + j])
+            if good.any():
+                label = joined(np.concatenate([low + i[good], np.arange(len(ids))]),
+                               np.concatenate([low + j[good], label]), len(ids))
+        own = np.flatnonzero(label != np.arange(len(ids)))
+        return pa.RecordBatch.from_arrays([pa.array(ids[label[own]]), pa.array(ids[own])], names=["a", "b"])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail_ids, tail_rows, tail_turns = np.zeros(0, np.int64), None, np.zeros(0, np.int32)
-        for batch in batches:
-            for start in range(0, len(batch), 2000):
-                part = batch.slice(start, 2000)
-                rows = unit_rows(part.column("embedding"))
-                ids = np.append(tail_ids, part.column("vec_id").to_numpy())
-                turns = np.append(tail_turns, part.column("turn").to_numpy())
-                old = len(tail_ids)
-                rows = rows if tail_rows is None else np.concatenate([tail_rows, rows])
-                above = []
-                for low in range(0, len(ids), 256):
-                    near = rows[low:low + 256] @ rows[low:low + 256 + neighbours].T >= cosine
-                    i, j = np.nonzero(near)
-                    good = (j > i) & (j <= i + neighbours) & (low + j >= old) & \
-                        (turns[low + i] == turns[low + j])
-                    above.append(np.stack([low + i[good], low + j[good]]))
-                left, right = np.concatenate(above, axis=1)
-                parent = list(range(len(ids)))
-
-                def root(node: int) -> int:
-                    while parent[node] != node:
-                        parent[node] = node = parent[parent[node]]
-                    return node
-
-                kept = []
-                for a, b in zip(left.tolist(), right.tolist()):
-                    if (x := root(a)) != (y := root(b)):
-                        parent[max(x, y)] = min(x, y)
-                        kept.append((a, b))
-                pairs = np.array(kept, dtype=np.int64).reshape(-1, 2)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])],
-                                                 names=["a", "b"])
-                tail_ids, tail_rows, tail_turns = ids[-neighbours:], rows[-neighbours:], turns[-neighbours:]
-
-    return ordered.mapInArrow(compare, "a long, b long")
+        waiting = []
+        for batch in itertools.chain(short(batches), [None]):
+            if batch is not None:
+                waiting.append(batch)
+            if not waiting or batch is not None and sum(map(len, waiting)) < CELL_ROWS:
+                continue
+            table = pa.Table.from_batches(waiting)
+            names = np.stack([table.column(name).to_numpy() for name in ("cell", "low", "high")])
+            group = np.cumsum(np.append(0, (names[:, 1:] != names[:, :-1]).any(axis=0)))[:len(table)]
+            # The last cell may go on in the next batch.
+            whole = len(table) if batch is None else int(np.searchsorted(group, group[-1]))
+            start = 0
+            while start < whole:
+                end = int(np.searchsorted(group, group[min(start + CELL_ROWS, whole) - 1], "right"))
+                yield linked(table.slice(start, end - start), group[start:end])
+                start = end
+            waiting = table.slice(whole).to_batches()
+
+    keys = ["cell", "low", "high"]
+    return dealt.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
 def link_counts(members: DataFrame, cosine: float) -> DataFrame:
@@ -129,10 +192,11 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE,
                     neighbours: int = NEIGHBOURS) -> DataFrame:
     """Links and components of all embeddings with a cosine of at least ``cosine``.
 
-    Equal vectors are one from the start. Each pass sorts all vectors by the signs of new random
-    projections and compares each with its next ``neighbours`` rows; the union over the passes
-    connects the components. A window sees few of the links within a large component, so links
-    are then counted exactly inside each component, block by block.
+    Equal vectors are one from the start. Each pass deals all vectors to cells by their sides of
+    new random planes and compares those of a cell, with about ``neighbours`` in a cell if they are
+    evenly spread and block by block where they crowd; the union over the passes connects the
+    components. A pass sees few of the links within a large component, so links are then counted
+    exactly inside each component, block by block.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the smallest linked
     id) and kept (vec_id = component_id), one row per row of ``vectors``. Null and zero vectors,
@@ -155,10 +219,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = COSINE,
                      .select("vec_id", "embedding", "copies", "width"))
     links = spark.createDataFrame([], "a long, b long")
     for width, rows in firsts.groupBy("width").count().collect():
-        keys = order_keys(firsts.where(F.col("width") == width), passes_needed(rows, cosine, neighbours))
-        ordered = (keys.repartitionByRange("turn", "key", "vec_id")
-                   .sortWithinPartitions("turn", "key", "vec_id"))
-        links = links.union(neighbour_links(ordered, cosine, neighbours))
+        dealt = in_cells(firsts.where(F.col("width") == width), *planes_and_passes(rows, cosine, neighbours))
+        links = links.union(cell_links(dealt, cosine))
     components = written(connected_components(links))
     totals = components.groupBy("component").agg(F.count("*").alias("size"))
     members = firsts.join(components.join(totals, "component"), F.col("vec_id") == F.col("node"))

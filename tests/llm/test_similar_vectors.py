@@ -37,6 +37,25 @@ def test_all_embeddings(spark, scale):
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 
+def test_crowded_topic(spark):
+    # Most vectors share a topic, with cosines of about 0.9 among them; each third one has a partner just above 0.95.
+    rng = np.random.default_rng(8)
+    unit = lambda table: table / np.linalg.norm(table, axis=-1, keepdims=True)
+    topic = unit(rng.standard_normal(64))
+    rows = unit(3 * topic + unit(rng.standard_normal((12000, 64))))
+    first = rows[:4000]
+    side = rng.standard_normal(first.shape)
+    side = unit(side - (side * first).sum(axis=1, keepdims=True) * first)
+    rows = np.concatenate([rows, 0.952 * first + (1 - 0.952**2) ** 0.5 * side]).astype(np.float32)
+    vectors = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<float>")
+    exact = rows.astype(np.float64)
+    exact = unit(exact)
+    expected = (exact @ exact.T >= sv.COSINE).sum(axis=1) - 1
+    found = {row.vec_id: row.n_links for row in sv.similar_vectors(vectors).collect()}
+    assert (expected > 0).sum() >= 8000
+    assert sum(found[i] != links for i, links in enumerate(expected.tolist())) <= 0.002 * len(rows)
+
+
 def test_odd_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, None), (4, [0.0, 0.0]), (5, [float("nan"), 1.0]), (6, [None, 1.0]),
             (7, []), (8, [1.0, 0.0, 0.0]), (9, [1.0, -0.0]), (9, [1.0, -0.0]), (None, [1.0, 0.0]), (10, [1e-30, 1e-31]),
