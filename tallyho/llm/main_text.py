@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -21,6 +22,7 @@ HINTS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|p
                    r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|comments?|discussion|replies|related|share|sharing|"
                    r"social|newsletter|subscribe|popup|modal|footer|widget)(?:$|[\s_-])", re.IGNORECASE)
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
+WRAPPER = 0.75
 SIGMA = 1.0
 REACH = 3
 
@@ -28,34 +30,34 @@ REACH = 3
 class Lines(HTMLParser):
     """Cuts a page into lines at its block elements, as the parser's events stream past.
 
-    Each line has its text, the number of tags in it and the elements around it. Text inside
-    menus, adverts and the like is left out at once.
+    Each line has its text, the number of tags in it, the elements around it and those of them
+    whose class or id names a side part. Text inside menus, forms and the like is left out at once.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # name, number, left out
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []  # name, number, left out, hinted
         self.elements = 0
         self.main: dict[int, str] = {}
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], tuple[int, ...]]] = []
         self.parts: list[str] = []
         self.tags = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(number for _, number, _ in self.open)))
+            self.lines.append((text, self.tags, tuple(number for _, number, _, _ in self.open),
+                               self.open[-1][3] if self.open else ()))
             self.tags = 0
         self.parts = []
 
     def left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in NEVER or tag in OUTER and not any(name in MAIN for name, _, _ in self.open):
+        if tag in NEVER or tag in OUTER and not any(name in MAIN for name, *_ in self.open):
             return True
         if tag in MAIN or tag in ("html", "body"):
             return False
         given = dict(attrs)
-        return (given.get("role") or "").lower() in ROLES or "hidden" in given or any(
-            HINTS.search(given.get(name) or "") for name in ("class", "id"))
+        return (given.get("role") or "").lower() in ROLES or "hidden" in given
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -68,10 +70,18 @@ class Lines(HTMLParser):
         if tag in VOID or tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and not attrs:
             return
         out = bool(self.open and self.open[-1][2]) or self.left_out(tag, attrs)
-        if tag in ("p", "li", *INLINE) and not out:
+        hints = self.open[-1][3] if self.open else ()
+        named = any(name in ("class", "id") and HINTS.search(value or "") for name, value in attrs)
+        if tag in INLINE:
+            out = out or named
+        elif tag in MAIN:
+            hints = hints if named else ()  # a comment may be an article too
+        elif named and tag not in ("html", "body"):
+            hints += (self.elements + 1,)
+        if tag in ("p", "li", *INLINE) and not out and not named:
             return  # often never closed, and needed only to leave something out
         self.elements += 1
-        self.open.append((tag, self.elements, out))
+        self.open.append((tag, self.elements, out, hints))
         if tag in MAIN:
             self.main[self.elements] = tag
 
@@ -110,6 +120,29 @@ def dense_lines(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
     return smooth >= min(bound, smooth.max())
 
 
+def without_side_parts(page: Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines outside the elements whose class or id names a side part.
+
+    Some such elements only wrap the whole layout ("has-sidebar"). On pages without an article
+    elsewhere, those that hold nearly all dense text are therefore no side parts.
+    """
+    wrappers = set()
+    if not any(number in page.main for _, _, around, hints in page.lines if not hints for number in around):
+        lines = [line[:3] for line in page.lines]
+        dense = [line for line, good in zip(page.lines, dense_lines(lines)) if good]
+        mass = Counter()
+        for text, _, _, hints in dense:
+            mass.update(dict.fromkeys(hints, len(text)))
+        wrappers = {number for number in mass if mass[number] > WRAPPER * sum(len(line[0]) for line in dense)}
+    kept, waiting = [], 0
+    for text, tags, around, hints in page.lines:
+        waiting += tags
+        if wrappers.issuperset(hints):
+            kept.append((text, waiting, around))
+            waiting = 0
+    return kept
+
+
 def main_text(html: str) -> str:
     """The text of the element that holds the dense regions of a page, without its side matter.
 
@@ -120,16 +153,17 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    lines = without_side_parts(page) if page.lines else []
+    if not lines:
         return ""
-    dense = [line for line, good in zip(page.lines, dense_lines(page.lines)) if good]
+    dense = [line for line, good in zip(lines, dense_lines(lines)) if good]
     mass = {number: sum(len(text) for text, _, around in dense if number in around) for number in page.main}
     if any(mass.values()):
         chosen = max(mass, key=lambda number: (mass[number], -number))
     else:
         shared = set.intersection(*(set(around) for _, _, around in dense))
         chosen = max(shared, default=None)
-    return " ".join(text for text, _, around in page.lines if chosen is None or chosen in around)
+    return " ".join(text for text, _, around in lines if chosen is None or chosen in around)
 
 
 def main_text_column(html: Column) -> Column:

@@ -22,6 +22,19 @@ def test_page_without_article_element():
     assert main_text.main_text(PAGE % body) == " ".join(f"Title {LONG} Short. {LONG}".split())
 
 
+def test_layout_that_names_a_side_part():
+    side = '<div class="sidebar"><p>Popular stories</p></div>'
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-sidebar"):
+        for tag in ("article", "main", "div"):
+            body = f'<div class="{name}"><{tag}><p>{LONG}</p><p>Short.</p><p>{LONG}</p></{tag}>{side}</div>'
+            assert main_text.main_text(PAGE % body) == " ".join(f"{LONG} Short. {LONG}".split()), (name, tag)
+
+
+def test_comments_in_articles_stay_out():
+    comments = f'<div id="comments"><article class="comment"><p>{LONG * 9}</p></article></div>'
+    assert main_text.main_text(f"<main><article><p>{LONG}</p></article>{comments}</main>") == LONG.strip()
+
+
 def test_broken_markup():
     assert main_text.main_text("") == ""
     assert main_text.main_text("plain &lt;text&gt; only") == "plain <text> only"
