@@ -22,6 +22,14 @@ HINTS = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|p
                    r"sidebar|menu|nav|navbar|navigation|breadcrumbs?|comments?|discussion|replies|related|share|sharing|"
                    r"social|newsletter|subscribe|popup|modal|footer|widget)(?:$|[\s_-])", re.IGNORECASE)
 ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
+# Start tags that end open elements whose end tag may be left out, and what such an element is searched up to.
+CELLS = {"td", "th"}
+ROWS = {"tr", *CELLS}
+ENDS = {"li": ({"li"}, None), "dt": ({"dt", "dd"}, None), "dd": ({"dt", "dd"}, None), "td": (CELLS, {"table", "tr"}),
+        "th": (CELLS, {"table", "tr"}), "tr": (ROWS, {"table"}), "tbody": (ROWS, {"table"}), "tfoot": (ROWS, {"table"})}
+ENDS_P = set("address article aside blockquote center details dialog dd dir div dl dt fieldset figcaption figure footer "
+             "form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul".split())
+AROUND_P = {"table", "caption", "button", "object", "template", *CELLS}
 WRAPPER = 0.75
 SIGMA = 1.0
 REACH = 3
@@ -59,12 +67,25 @@ class Lines(HTMLParser):
         given = dict(attrs)
         return (given.get("role") or "").lower() in ROLES or "hidden" in given
 
+    def close_unended(self, tag: str) -> None:
+        """Close the elements that this start tag ends by the rules of HTML."""
+        for names, around in (ENDS.get(tag, (set(), set())), ({"p"} if tag in ENDS_P else set(), AROUND_P)):
+            for place in range(len(self.open) - 1, -1, -1) if names else ():
+                name = self.open[place][0]
+                if name in names:
+                    del self.open[place:]
+                    if around is None or name == "p":
+                        break
+                elif name in around if around is not None else name not in INLINE | {"address", "div", "p"}:
+                    break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in INLINE and not attrs:
             return
         if tag not in INLINE:
             self.end_line()
+            self.close_unended(tag)
         if tag == "body":
             self.open.clear()
         if tag in VOID or tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and not attrs:

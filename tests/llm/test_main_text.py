@@ -30,6 +30,16 @@ def test_layout_that_names_a_side_part():
             assert main_text.main_text(PAGE % body) == " ".join(f"{LONG} Short. {LONG}".split()), (name, tag)
 
 
+def test_text_after_an_unclosed_notice():
+    for before, after in ((f'<p class="notice">Note<p>{LONG}', ""), (f'<p class="notice">Note<div>{LONG}</div>', ""),
+                          (f'<ul><li class="notice">Note<ul><li>more</ul><li>{LONG}', "</ul>"),
+                          (f'<dl><dt class="notice">Note<dd>{LONG}', "</dl>"),
+                          (f'<table><tr><td class="notice">Note<td>{LONG}', "</table>"),
+                          (f'<table><tr class="notice"><td>Note<tr><td>{LONG}', "</table>")):
+        page = f"<article><p>{LONG}</p>{before}<p>{LONG}{after}</article>"
+        assert main_text.main_text(page) == " ".join((LONG * 3).split()), before
+
+
 def test_comments_in_articles_stay_out():
     comments = f'<div id="comments"><article class="comment"><p>{LONG * 9}</p></article></div>'
     assert main_text.main_text(f"<main><article><p>{LONG}</p></article>{comments}</main>") == LONG.strip()
