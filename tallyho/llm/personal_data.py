@@ -27,6 +27,8 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBERS = re.compile(r"(?<![0-9])\(?[0-9]++(?:[ ().\-/]{1,2}[0-9]++)*")
+BESIDE = re.compile(r"[ ().\-/]{1,2}([0-9]+)")
+DIGITS = re.compile(r"[0-9]+")
 SPELLED = re.compile(r"(?<![\w.])[\w.+-]{1,64}+ ?[\[({ ] ?at ?[\])} ] ?[\w-]{1,64}+"
                      r"(?: ?[\[({ ] ?dot ?[\])} ] ?[a-z]{2,12}\b)+", re.IGNORECASE)
 CONTACT = re.compile(r"\b(?:phone|tel|call|mobile|cell|fax|contact|reach|text|dial|mail|write)\b", re.I)
@@ -76,28 +78,51 @@ def features(text: str, kind: int, start: int, end: int) -> list[int]:
     """Whole numbers that describe the format of a span and what stands around it."""
     span, before = text[start:end], text[max(0, start - BEFORE):start]
     groups = [len(g) for g in re.findall(r"[0-9]+", span)] or [0]
+    left, right = BESIDE.match(before[::-1]), BESIDE.match(text, end)  # the numbers beside it
     return [kind, min(sum(groups), 20), min(len(groups), 8), min(groups[0], 12), min(groups[-1], 12),
             min(max(groups), 12), "(" in span, span.count("-"), span.count("."), span.count("/"),
             span.count(" "), "[" in span, bool(CONTACT.search(before)), bool(RECORD.search(before)),
             before[-1:].isalnum() or before[-1:] in ("$", "€", "£", "#", "=", "\"", "_", "-", "."),
-            text[end:end + 1].isalnum() or text[end:end + 1] in ("%", "_", "\"", "-")]
+            text[end:end + 1].isalnum() or text[end:end + 1] in ("%", "_", "\"", "-"),
+            min(groups[1], 12) if len(groups) > 1 else 0,
+            min(len(left[1]), 12) if left else 0, min(len(right[1]), 12) if right else 0]
 
 
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Spans that may hold personal data and touch no span found already."""
+    """Spans that may hold personal data and touch no span found already.
+
+    Numbers may stand side by side, so every run of digit groups is proposed, and spans may overlap.
+    """
     free = lambda start, end: not any(s < end and start < e for _, s, e in taken)
     for m in NUMBERS.finditer(text):
-        if m.end() - m.start() >= 7 and 7 <= sum(c.isdigit() for c in m[0]) <= 15 and free(*m.span()):
-            yield 4, *m.span()
+        if m.end() - m.start() < 7:
+            continue
+        groups = [g.span() for g in DIGITS.finditer(text, *m.span())]
+        for first, (start, _) in enumerate(groups):
+            start -= start > m.start() and text[start - 1] == "("
+            total = 0
+            for low, end in groups[first:]:
+                total += end - low
+                if total > 15:
+                    break
+                if total >= 7 and free(start, end):
+                    yield 4, start, end
     if re.search(r"\bdot\b", text, re.IGNORECASE):
         yield from ((5, *m.span()) for m in SPELLED.finditer(text) if free(*m.span()))
 
 
 def made_up_example(rng: random.Random) -> tuple[str, bool]:
     """A made-up sentence part with one span to judge, and whether that is personal data."""
+    text, _, private = made_up_spans(rng, 1)
+    return text, private
+
+
+def made_up_spans(rng: random.Random, most: int) -> tuple[str, set[tuple[int, int]], bool]:
+    """A made-up sentence part with up to ``most`` numbers side by side, their places, and whether they are private."""
     digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
     word = lambda: "".join(rng.choice("aeiounrstlmdk") for _ in range(rng.randint(2, 8)))
     private = rng.random() < 0.5
+    spans = []
     if rng.random() < 0.25:
         open_, close = rng.choice([(" ", " "), (" [", "] "), (" (", ") ")])
         if private:
@@ -106,8 +131,10 @@ def made_up_example(rng: random.Random) -> tuple[str, bool]:
             span = f"{word()} at {word()} dot {word()}"
         lead = rng.choice(["write to", "mail", "contact"] if private else ["look", "the", word()])
     elif private:
-        a, b, c, s = digits(3), digits(3), digits(4), rng.choice("-. ")
-        span = rng.choice([f"({a}) {b}-{c}", f"{a}{s}{b}{s}{c}", f"0{a}{s}{b}{c}", f"0{digits(2)}/{b}{c}"])
+        s, form = rng.choice("-. "), rng.randrange(4)
+        for _ in range(rng.randint(1, most)):
+            a, b, c = digits(3), digits(3), digits(4)
+            spans.append([f"({a}) {b}-{c}", f"{a}{s}{b}{s}{c}", f"0{a}{s}{b}{c}", f"0{digits(2)}/{b}{c}"][form])
         lead = rng.choice(["call", "phone", "tel", "mobile", "fax", word(), word()])
     else:
         year = rng.choice(["19", "20"]) + digits(2)
@@ -115,8 +142,15 @@ def made_up_example(rng: random.Random) -> tuple[str, bool]:
                            f"{year}-{year}", digits(rng.randint(7, 15)), f"{digits(3)}-{digits(1)}-{digits(5)}-{digits(3)}",
                            f"{digits(1)}.{digits(2)}.{digits(4)}", " ".join(digits(2) for _ in range(5)),
                            f'"{word()}{digits(rng.randint(7, 12))}{word()}"'])
+        if most > 1 and rng.random() < 0.4:  # a row of a table
+            gap = rng.choice([" ", " ", "  ", " - ", "-", "."])
+            span = gap.join(digits(rng.randint(1, 5)) for _ in range(rng.randint(3, 9)))
         lead = rng.choice(["isbn", "order", "version", "since", "total", "id", word(), word()])
-    return f"{word()} {lead}{rng.choice([' ', ': '])}{span} {word()}", private
+    text, places = f"{word()} {lead}{rng.choice([' ', ': '])}", set()
+    for part in spans or [span]:
+        places.add((len(text), len(text) + len(part)))
+        text += part + " "
+    return text + word(), places, private
 
 
 @lru_cache(maxsize=1)
@@ -124,10 +158,10 @@ def judge() -> tuple[BoostedTrees, dict[int, float]]:
     """The trees, and for each kind the lowest chance above one half that keeps PRECISION on held-out examples."""
     rng, rows, answers = random.Random(7), [], []
     for _ in range(EXAMPLES):
-        text, private = made_up_example(rng)
+        text, places, private = made_up_spans(rng, 3)
         for kind, start, end in candidates(text, []):
             rows.append(features(text, kind, start, end))
-            answers.append(private)
+            answers.append(private and (kind == 5 or (start, end) in places))
     rows, answers = np.array(rows, dtype=np.int64), np.array(answers, dtype=float)
     half = len(rows) // 2
     trees = BoostedTrees(rows[:half], answers[:half])
@@ -150,10 +184,13 @@ def find_spans(texts: list[str]) -> tuple[list[list], list[list]]:
     likely = [[] for _ in texts]
     if proposed:
         table = np.array([features(texts[row], *span) for row, span in proposed], dtype=np.int64)
-        for (row, span), chance in zip(proposed, trees.chances(table)):
-            if chance >= thresholds[span[0]]:
-                likely[row].append(span)
-    return exact, likely
+        chances = trees.chances(table)
+        good = [(row, -chance, start - end, (kind, start, end))
+                for (row, (kind, start, end)), chance in zip(proposed, chances) if chance >= thresholds[kind]]
+        for row, _, _, (kind, start, end) in sorted(good):  # the likeliest first, and of equal ones the longest
+            if not any(k == kind and s < end and start < e for k, s, e in likely[row]):
+                likely[row].append((kind, start, end))
+    return exact, [sorted(spans) for spans in likely]
 
 
 def span_column(text: Column) -> Column:

@@ -50,6 +50,14 @@ def test_likely_spans_need_more_than_digits():
     assert [bool(spans) for spans in likely] == [True] * 3 + [False] * 5
 
 
+def test_neighbouring_numbers_are_all_found():
+    # Made-up phone numbers side by side, as in lists of contacts.
+    for numbers in (["555-123-4567", "555-987-6543"], ["(555) 123-4567", "(555) 987-6543", "(555) 010-4477"],
+                    ["555.123.4567", "555.987.6543", "555.010.4477", "555.010.4478"], ["555 123 4567", "555 987 6543"]):
+        text = f"call {' '.join(numbers)} today"
+        assert [text[start:end] for _, start, end in pd.find_spans([text])[1][0]] == numbers
+
+
 def test_held_out_precision_and_recall():
     rng = random.Random(99)
     hits = wrong = missed = 0
