@@ -164,10 +164,11 @@ def links_across(rows: DataFrame) -> DataFrame:
         high = np.flatnonzero(frame["own"] == frame["high"])
         _, component = np.unique(frame["component"], return_inverse=True)
         ids, band, links = frame["doc_id"].to_numpy(), int(frame["band"][0]), []
+        earlier = np.stack(frame["bands"])[:, :band]
         for row in low:
             others = high[component[high] != component[row]]
             same = small[others] == small[row]
-            before = same[:, :band * BAND_ROWS].reshape(len(others), band, BAND_ROWS).all(axis=2).any(axis=1)
+            before = (earlier[others] == earlier[row]).any(axis=1)
             for other in others[(same.mean(axis=1) >= SIMILARITY - SLACK) & ~before]:
                 if component[other] != component[row] and alike(grams[row], grams[other]):
                     component[component == component[other]] = component[row]
@@ -218,7 +219,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     split = written(placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
                     .where("first <> last").select("bucket"))
     open_rows = written(placed.join(split, "bucket"))
-    compared = open_rows.join(sketches.select("doc_id", "small"), "doc_id").join(sets, "doc_id")
+    compared = open_rows.join(sketches.select("doc_id", "small", "bands"), "doc_id").join(sets, "doc_id")
     more = written(links_across(in_block_pairs(compared, F.col("size"), F.col("doc_id"), 1)))
     everything = links.union(more).union(copies.select("doc_id", "copy_of"))
     classes = connected_components(everything)

@@ -66,6 +66,15 @@ def test_chains_and_odd_texts(spark):
     assert nd.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
 
+def test_pair_with_equal_bytes_in_an_earlier_band(spark):
+    # The short signatures agree in band 0 by chance, but only band 1 is shared.
+    grams, small = np.arange(50, dtype=np.uint32).tobytes(), bytes(nd.HASHES)
+    rows = [(i, 1, 77, 0, 0, 0, i, small, grams, [i, 5] + [10 * i + k for k in range(nd.BANDS - 2)]) for i in (1, 2)]
+    table = spark.createDataFrame(rows, "doc_id long, band int, bucket long, low int, high int, own int, component long, "
+                                        "small binary, grams binary, bands array<long>")
+    assert [tuple(row) for row in nd.links_across(table).collect()] == [(1, 2)]
+
+
 def test_signatures_estimate_the_weighted_jaccard():
     rng = np.random.default_rng(3)
     hashes = rng.integers(0, 2**63, 400).astype(np.uint64)
