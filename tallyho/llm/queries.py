@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyho.llm import (archives, contamination, main_text, near_duplicates, packing, personal_data,
-                         quality, sharding, similar_vectors, tokens)
+from tallyho.llm import (archives, contamination, main_text, mixing, near_duplicates, packing, personal_data,
+                         phrases, quality, sharding, similar_vectors, tokens, vector_codes)
 from tallyho.session import job_folder
 
 
@@ -83,3 +83,19 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of all pages."""
     return main_text.page_texts(table(spark, tables_dir, "pages"))
+
+
+def encode_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The short codes of all embeddings, and what they lose."""
+    return vector_codes.vector_codes(table(spark, tables_dir, "embeddings"))
+
+
+def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a training mix takes, with sources weighted 1, 2, 3 in turn."""
+    return mixing.mixed(table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, tables_dir, "documents"))

@@ -74,9 +74,11 @@ def shingles(hashes: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndar
 
 def slices(batches: Iterator[pa.RecordBatch], text: int = 1,
            chars: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded text, so memory does not depend on batch settings."""
+    """The same rows in batches of bounded text (or lists), so memory does not depend on batch settings."""
     for batch in batches:
-        lengths = pa.compute.fill_null(pa.compute.binary_length(batch.column(text)), 0)
+        column = batch.column(text)
+        length = pa.compute.list_value_length if pa.types.is_list(column.type) else pa.compute.binary_length
+        lengths = pa.compute.fill_null(length(column), 0)
         groups = np.cumsum(lengths.to_numpy(zero_copy_only=False)) // chars
         cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(batch)]
         for start, end in zip(cuts, cuts[1:]):
