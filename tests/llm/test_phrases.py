@@ -56,5 +56,6 @@ def test_repeats_within_phrases_and_fixed_neighbours(spark):
 
 def test_odd_documents(spark):
     docs = documents(spark, ["a b", "word " * 100_000]).selectExpr("*", "'en' as lang")
-    assert [row[2] for row in found_in(with_odd_rows(docs))] == [" ".join(["word"] * 5)]
+    odd = with_odd_rows(docs)
+    assert found_in(odd) == plain_collocations([(row.lang, row.text) for row in odd.collect()], 2000)
     assert found_in(docs.limit(0)) == []

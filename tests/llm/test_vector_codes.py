@@ -57,5 +57,6 @@ def test_odd_vectors(spark):
     vectors = spark.createDataFrame(rows, "vec_id long, label string, embedding array<float>, code long")
     found = vector_codes.vector_codes(vectors).collect()
     assert sorted(str(row.vec_id) for row in found) == ["1", "1", "2", "None"]
-    assert {row.label_error for row in found if row.vec_id == 1} == {0}
+    for row in found:
+        assert row.label_error == sum(other.error for other in found if (other.vec_id == 1) == (row.vec_id == 1))
     assert vector_codes.vector_codes(vectors.limit(0)).count() == 0
