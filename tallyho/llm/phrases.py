@@ -25,7 +25,8 @@ LEAST_COUNT = 100
 KEPT = 2000
 MARK_BITS = 26
 NO_LANGUAGE = "und"
-WAITING = 2_000_000  # counts that a task gathers before it passes them on
+WAITING = 1_000_000  # counts that a task gathers before it passes them on
+RUN_WORDS = 300_000  # words that a task looks at together
 SHARE = 2  # a round expands beginnings that make up about 1 / SHARE of all words
 NONE, ALL = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
@@ -53,19 +54,24 @@ def split_words(texts: list[str], languages: list[str]) -> tuple[np.ndarray, ...
     return owner, np.cumsum(ends_piece)[starts], np.maximum(hashes, np.uint64(1)), starts, ends, stream
 
 
+def summed(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Hashes, one attribute of each and their counts, with the counts of equal hashes added up."""
+    hashes, attribute, counts = (np.concatenate(columns) for columns in zip(*parts))
+    found, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    return found, attribute[first], np.bincount(which, counts, len(found)).astype(np.int64)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each word occurs: phrase (its hash together with the language), lang and count."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, languages = [], []
 
-        def summed() -> pa.RecordBatch:
-            hashes, of_language, counts = (np.concatenate(parts) for parts in zip(*waiting))
-            found, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-            sums = np.bincount(which, counts, len(found)).astype(np.int64)
+        def passed_on() -> pa.RecordBatch:
+            found, numbers, counts = summed(waiting)
             return pa.RecordBatch.from_arrays(
-                [pa.array(found.astype(np.int64)), pa.array(languages, pa.string()).take(pa.array(of_language[first])),
-                 pa.array(sums)], names=["phrase", "lang", "count"])
+                [pa.array(found.astype(np.int64)), pa.array(languages, pa.string()).take(pa.array(numbers)),
+                 pa.array(counts)], names=["phrase", "lang", "count"])
 
         for batch in slices(batches):
             names = batch.column(0).to_pylist()
@@ -75,10 +81,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
             numbers = np.array([languages.index(name) for name in names])
             waiting.append((found, numbers[owner[first]], counts))
             if sum(len(part[0]) for part in waiting) > WAITING:
-                yield summed()
+                yield passed_on()
                 waiting = []
         if waiting:
-            yield summed()
+            yield passed_on()
 
     return (docs.mapInArrow(counted, "phrase long, lang string, count long")
             .groupBy("phrase", "lang").agg(F.sum("count").alias("count")))
@@ -166,8 +172,14 @@ def count_phrases(runs: DataFrame, opened: np.ndarray, asked: np.ndarray) -> Dat
                   for column, kind in zip(columns, types)]
         return pa.RecordBatch.from_arrays(filled, names=names)
 
+    def longer_batch(length: int, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        found, first, counts = summed(parts)
+        return row_batch(found.astype(np.int64), np.full(len(found), length), first.astype(np.int64),
+                         None, None, None, None, counts, None, None, None, None)
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        waiting = {length: [] for length in range(2, LONGEST + 1)}
+        for batch in slices(batches, chars=RUN_WORDS):
             languages = batch.column(0)
             sizes = pa.compute.list_value_length(batch.column(1)).to_numpy()
             flat = batch.column(1).flatten().to_numpy().view(np.uint64)
@@ -184,8 +196,10 @@ def count_phrases(runs: DataFrame, opened: np.ndarray, asked: np.ndarray) -> Dat
                 longer = at[length]
                 longer = longer[marked(opened, keys[length - 1][longer])]
                 found, one, counts = np.unique(keys[length][longer], return_index=True, return_counts=True)
-                yield row_batch(found.astype(np.int64), np.full(len(found), length + 1), word[longer[one]].astype(np.int64),
-                                None, None, None, None, counts, None, None, None, None)
+                waiting[length + 1].append((found, word[longer[one]], counts))
+                if sum(len(part[0]) for part in waiting[length + 1]) > WAITING:
+                    yield longer_batch(length + 1, waiting[length + 1])
+                    waiting[length + 1] = []
             for length in range(2, LONGEST + 1):
                 places = at[length - 1]
                 places = places[marked(asked, keys[length - 1][places])]
@@ -207,6 +221,9 @@ def count_phrases(runs: DataFrame, opened: np.ndarray, asked: np.ndarray) -> Dat
                 yield row_batch(key[first].astype(np.int64), np.full(len(first), length), word[one].astype(np.int64),
                                 languages.take(pa.array(texts)), lists(words), lists(lefts), lists(rights),
                                 np.diff(np.append(first, len(key))), *ends)
+        for length, parts in waiting.items():
+            if parts:
+                yield longer_batch(length, parts)
 
     rows = runs.mapInArrow(counted, COUNTED)
     return rows.groupBy("phrase", "length", "first", "lang", "words", "lefts", "rights").agg(
