@@ -27,7 +27,7 @@ MARK_BITS = 26
 NO_LANGUAGE = "und"
 WAITING = 1_000_000  # counts that a task gathers before it passes them on
 RUN_WORDS = 300_000  # words that a task looks at together
-SHARE = 2  # a round expands beginnings that make up about 1 / SHARE of all words
+SHARE = 4  # a round expands beginnings that make up about 1 / SHARE of all words
 NONE, ALL = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 COUNTED = ("phrase long, length int, first long, lang string, words array<long>, lefts array<long>, rights array<long>, "
