@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,6 +60,21 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select("edge.*").where("a <> b").distinct())
 
 
+def joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """The smallest of the numbers below ``size`` that each is connected with by these pairs."""
+    label = np.arange(size)
+    while True:
+        least = np.minimum(label[left], label[right])
+        new = label.copy()
+        for ends in (left, right):
+            np.minimum.at(new, label[ends], least)
+            np.minimum.at(new, ends, least)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new
+
+
 def in_block_pairs(rows: DataFrame, size: Column, key: Column, block: int) -> DataFrame:
     """Deal the rows of each group to tasks that together compare every pair of rows.
 

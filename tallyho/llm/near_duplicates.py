@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tallyho.llm.components import connected_components, in_block_pairs, with_smallest, written
+from tallyho.llm.components import connected_components, in_block_pairs, joined, with_smallest, written
 from tallyho.llm.words import mix, shingles, slices, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 16, 4
 HASHES = BANDS * BAND_ROWS
-SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / HASHES) ** 0.5  # four standard deviations
+COLUMNS = 2048  # shingles counted at once
 BLOCK_ROWS, BLOCK_GRAMS = 1000, 4_000_000
 
 
@@ -76,7 +76,7 @@ def signatures(hashes: np.ndarray, owner: np.ndarray, texts: int,
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """The signature of each document with words: a hash per band, and a byte per component."""
+    """The signature of each document with words, as a hash per band, and its number of shingles."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -91,14 +91,12 @@ def sketch(docs: DataFrame) -> DataFrame:
                 bands = mix(bands * np.uint64(31) + found[:, row::BAND_ROWS])
             bands = bands[full].astype(np.int64).reshape(-1)
             offsets = pa.array(np.arange(len(full) + 1, dtype=np.int32) * BANDS)
-            small = found[full].astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(full)), pa.ListArray.from_arrays(offsets, bands),
-                 pa.array([row.tobytes() for row in small], pa.binary()), pa.array(size[full])],
-                names=["doc_id", "bands", "small", "grams"])
+                [batch.column(0).take(pa.array(full)), pa.ListArray.from_arrays(offsets, bands), pa.array(size[full])],
+                names=["doc_id", "bands", "grams"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        sketched, "doc_id long, bands array<long>, small binary, grams long")
+        sketched, "doc_id long, bands array<long>, grams long")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -149,32 +147,47 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(similar("left", "right")).select("a", "b"))
 
 
+def shared_shingles(sets: list[bytes], low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How many shingles each text of ``low`` has in common with each other text of ``high``.
+
+    Texts are rows of a 0/1 matrix with a column for each shingle that several texts hold. Products of such
+    matrices count for all pairs at once, a bounded number of columns at a time.
+    """
+    sizes = np.array([len(item) // 4 for item in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, texts = np.unique(np.frombuffer(b"".join(sets), np.uint32), return_inverse=True, return_counts=True)
+    order = np.argsort(column, kind="stable")[np.repeat(texts > 1, texts)]
+    owner, column = owner[order], np.repeat(np.arange(np.count_nonzero(texts > 1)), texts[texts > 1])
+    shared = np.zeros((len(low), len(high)), dtype=np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(sets), COLUMNS), dtype=np.float32)
+        holds[owner[part], column[part] - start] = 1
+        shared += holds[low] @ holds[high].T
+    return shared
+
+
 def links_across(rows: DataFrame) -> DataFrame:
-    """Links that join different components within a bucket.
+    """Links that connect whatever texts of a bucket are similar.
 
-    Pairs are compared where they stand, so only links leave the task. Signatures rule out most
-    pairs, and a pair that shares several buckets is compared in the first of them.
+    All pairs of two blocks are compared where they stand. One link a text is enough: to the first of those
+    that it is connected with.
     """
 
     def compare(table: pa.Table) -> pa.Table:
-        frame = table.to_pandas()
-        small = np.frombuffer(b"".join(frame["small"]), dtype=np.uint8).reshape(-1, HASHES)
-        grams = [np.frombuffer(item, dtype=np.uint32) for item in frame["grams"]]
-        low = np.flatnonzero(frame["own"] == frame["low"])
-        high = np.flatnonzero(frame["own"] == frame["high"])
-        _, component = np.unique(frame["component"], return_inverse=True)
-        ids, band, links = frame["doc_id"].to_numpy(), int(frame["band"][0]), []
-        earlier = np.stack(frame["bands"])[:, :band]
-        for row in low:
-            others = high[component[high] != component[row]]
-            same = small[others] == small[row]
-            before = (earlier[others] == earlier[row]).any(axis=1)
-            for other in others[(same.mean(axis=1) >= SIMILARITY - SLACK) & ~before]:
-                if component[other] != component[row] and alike(grams[row], grams[other]):
-                    component[component == component[other]] = component[row]
-                    links.append((ids[row], ids[other]))
-        a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+        sets, ids = table.column("grams").to_pylist(), table.column("doc_id").to_numpy()
+        own, component = table.column("own").to_numpy(), table.column("component").to_numpy()
+        low = np.flatnonzero(own == table.column("low")[0].as_py())
+        high = np.flatnonzero(own == table.column("high")[0].as_py())
+        if not len(low) or not len(high) or (component == component[0]).all():
+            return pa.table({"a": ids[:0], "b": ids[:0]})
+        size = np.array([len(item) // 4 for item in sets])
+        shared = shared_shingles(sets, low, high)
+        near = shared >= SIMILARITY * (size[low][:, None] + size[high][None] - shared)
+        left, right = np.nonzero(near)
+        label = joined(low[left], high[right], len(ids))
+        new = np.flatnonzero(component != component[label])
+        return pa.table({"a": ids[label[new]], "b": ids[new]})
 
     return rows.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
 
@@ -218,8 +231,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .select("doc_id", "band", "bucket", "size", F.coalesce("component", "doc_id").alias("component")))
     split = written(placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
                     .where("first <> last").select("bucket"))
-    open_rows = written(placed.join(split, "bucket"))
-    compared = open_rows.join(sketches.select("doc_id", "small", "bands"), "doc_id").join(sets, "doc_id")
+    compared = written(placed.join(split, "bucket").drop("band")).join(sets, "doc_id")
     more = written(links_across(in_block_pairs(compared, F.col("size"), F.col("doc_id"), 1)))
     everything = links.union(more).union(copies.select("doc_id", "copy_of"))
     classes = connected_components(everything)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyho.llm.components import connected_components, in_block_pairs, with_smallest, written
+from tallyho.llm.components import connected_components, in_block_pairs, joined, with_smallest, written
 from tallyho.llm.words import mix
 
 COSINE = 0.95
@@ -107,21 +107,6 @@ def in_cells(vectors: DataFrame, planes: int, passes: int) -> DataFrame:
         dealt, "cell long, low int, high int, vec_id long, embedding array<float>")
 
 
-def joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
-    """The smallest of the numbers below ``size`` that each is connected with by these pairs."""
-    label = np.arange(size)
-    while True:
-        least = np.minimum(label[left], label[right])
-        new = label.copy()
-        for ends in (left, right):
-            np.minimum.at(new, label[ends], least)
-            np.minimum.at(new, ends, least)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def cell_links(dealt: DataFrame, cosine: float) -> DataFrame:
     """Links that connect whatever pairs within a cell reach the threshold.
 

@@ -66,13 +66,30 @@ def test_chains_and_odd_texts(spark):
     assert nd.near_duplicates(documents(spark, ["x"]).limit(0)).count() == 0
 
 
-def test_pair_with_equal_bytes_in_an_earlier_band(spark):
-    # The short signatures agree in band 0 by chance, but only band 1 is shared.
-    grams, small = np.arange(50, dtype=np.uint32).tobytes(), bytes(nd.HASHES)
-    rows = [(i, 1, 77, 0, 0, 0, i, small, grams, [i, 5] + [10 * i + k for k in range(nd.BANDS - 2)]) for i in (1, 2)]
-    table = spark.createDataFrame(rows, "doc_id long, band int, bucket long, low int, high int, own int, component long, "
-                                        "small binary, grams binary, bands array<long>")
-    assert [tuple(row) for row in nd.links_across(table).collect()] == [(1, 2)]
+def edited_copies(count, edits):
+    """Made-up copies of one text of 120 words, each with some words of its own."""
+    rng = random.Random(5)
+    base, texts = [f"w{place}" for place in range(120)], []
+    for copy in range(count):
+        words = list(base)
+        for place in rng.sample(range(120), rng.choice(edits)):
+            words[place] = f"new{copy}x{place}"
+        texts.append(" ".join(words))
+    return texts
+
+
+def test_many_copies_about_the_threshold(spark):
+    texts = edited_copies(400, [1, 2, 3, 3, 4])
+    rows = nd.near_duplicates(documents(spark, texts)).collect()
+    assert {row.doc_id: row.class_id for row in rows} == brute_force(dict(enumerate(texts)))
+
+
+def test_shared_shingles_of_all_pairs():
+    draw = np.random.default_rng(2)
+    sets = [np.unique(draw.integers(0, 9000, size)).astype(np.uint32) for size in (0, 1, 5000, 7000, 300, 8000)]
+    shared = nd.shared_shingles([item.tobytes() for item in sets], np.arange(3), np.arange(6))
+    for a in range(3):
+        assert all(shared[a, b] == len(np.intersect1d(sets[a], sets[b])) for b in range(6) if a != b)
 
 
 def test_signatures_estimate_the_weighted_jaccard():
