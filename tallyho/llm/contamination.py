@@ -164,19 +164,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, score: float = SCORE) ->
     they are taken in passes of bounded size, each over all documents.
 
     Returns doc_id, item_id, score and word (about where the passage starts), one row per
-    document and item. Equal items are each reported. Items of fewer than eight words occur by
-    chance and are not searched; null texts hold nothing; rows that repeat an id are one document.
+    document and item. Equal items are each reported. Items of fewer than eight words count only
+    where all their words stand in a row, and those of one word only where it is the whole text; null texts hold nothing; rows that repeat an id are one document.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = benchmark.schema["item_id"].dataType.simpleString()
-    items = (benchmark.where(F.size(F.split(F.trim("text"), r"\s+")) >= MIN_WORDS)
-             .select("item_id", "text", F.lit(kind).alias("item_id_type")).distinct())
-    passes = -(-items.count() // ITEMS_PER_PASS)
+    words = F.size(F.split(F.trim("text"), r"\s+"))
+    items = (benchmark.where(F.col("text").rlike(r"[^\x00-\x20]"))
+             .select("item_id", "text", F.lit(kind).alias("item_id_type"), (words < MIN_WORDS).alias("short")).distinct())
     key_type = docs.schema["doc_id"].dataType.simpleString()
     found = docs.sparkSession.createDataFrame(
         [], f"doc_id {key_type}, item_id {kind}, score double, word long")
-    for turn in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).collect()
-        if share:
-            found = found.union(passages(docs, share, score))
+    for short, number in items.groupBy("short").count().collect():
+        passes = -(-number // ITEMS_PER_PASS)
+        for turn in range(passes):
+            chosen = (F.col("short") == short) & (F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn)
+            share = items.where(chosen).collect()
+            if share:
+                found = found.union(passages(docs, share, 1.0 if short else score))
     return found

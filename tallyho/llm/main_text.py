@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
              "small span strike strong sub sup time tt u var wbr img".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-NEVER = set("head title script style noscript template nav aside footer form button select textarea iframe "
+NEVER = set("head title script style noscript template nav aside footer button select textarea iframe "
             "object svg canvas menu dialog".split())
 OUTER = {"header"}  # the header of a page, but not the headline part of an article
 MAIN = {"article", "main"}
@@ -92,7 +92,8 @@ class Lines(HTMLParser):
             return
         out = bool(self.open and self.open[-1][2]) or self.left_out(tag, attrs)
         hints = self.open[-1][3] if self.open else ()
-        named = any(name in ("class", "id") and HINTS.search(value or "") for name, value in attrs)
+        # A form is a side part too, unless it is wrapped around the whole page.
+        named = tag == "form" or any(name in ("class", "id") and HINTS.search(value or "") for name, value in attrs)
         if tag in INLINE:
             out = out or named
         elif tag in MAIN:
@@ -165,10 +166,10 @@ def without_side_parts(page: Lines) -> list[tuple[str, int, tuple[int, ...]]]:
 
 
 def main_text(html: str) -> str:
-    """The text of the element that holds the dense regions of a page, without its side matter.
+    """The text of the elements that hold the dense regions of a page, without their side matter.
 
-    That is the article or main element with the most dense text or, on pages without one, the
-    smallest element around all dense lines. All its lines are kept, short ones too.
+    Those are all article and main elements with dense lines or, on pages where none has any, the
+    smallest element around all dense lines. All their lines are kept, short ones too.
     """
     page = Lines()
     page.feed(html)
@@ -178,13 +179,11 @@ def main_text(html: str) -> str:
     if not lines:
         return ""
     dense = [line for line, good in zip(lines, dense_lines(lines)) if good]
-    mass = {number: sum(len(text) for text, _, around in dense if number in around) for number in page.main}
-    if any(mass.values()):
-        chosen = max(mass, key=lambda number: (mass[number], -number))
-    else:
+    regions = {number for _, _, around in dense for number in around if number in page.main}
+    if not regions:
         shared = set.intersection(*(set(around) for _, _, around in dense))
-        chosen = max(shared, default=None)
-    return " ".join(text for text, _, around in lines if chosen is None or chosen in around)
+        regions = {max(shared, default=None)} - {None}
+    return " ".join(text for text, _, around in lines if not regions or not regions.isdisjoint(around))
 
 
 def main_text_column(html: Column) -> Column:

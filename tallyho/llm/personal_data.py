@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -62,7 +64,7 @@ def exact_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of the four fixed formats, by kind and start."""
     found = [(0, *span) for span in emails(text)]
     found += [(1, *m.span()) for m in IP.finditer(text)
-              if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+              if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13:
             digits = m[0].replace(" ", "").replace("-", "")
@@ -93,7 +95,9 @@ def candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[i
 
     Numbers may stand side by side, so every run of digit groups is proposed, and spans may overlap.
     """
-    free = lambda start, end: not any(s < end and start < e for _, s, e in taken)
+    starts = sorted(start for _, start, _ in taken)
+    reach = list(accumulate((end for _, end in sorted((s, e) for _, s, e in taken)), max))  # the furthest end so far
+    free = lambda start, end: not (before := bisect_left(starts, end)) or reach[before - 1] <= start
     for m in NUMBERS.finditer(text):
         if m.end() - m.start() < 7:
             continue
@@ -188,9 +192,12 @@ def find_spans(texts: list[str]) -> tuple[list[list], list[list]]:
         good = [(row, -chance, start - end, (kind, start, end))
                 for (row, (kind, start, end)), chance in zip(proposed, chances) if chance >= thresholds[kind]]
         for row, _, _, (kind, start, end) in sorted(good):  # the likeliest first, and of equal ones the longest
-            if not any(k == kind and s < end and start < e for k, s, e in likely[row]):
-                likely[row].append((kind, start, end))
-    return exact, [sorted(spans) for spans in likely]
+            spans = likely[row]  # sorted, and those of a kind do not overlap
+            place = bisect_left(spans, (kind, start, end))
+            beside = spans[max(0, place - 1):place + 1]
+            if not any(k == kind and s < end and start < e for k, s, e in beside):
+                spans.insert(place, (kind, start, end))
+    return exact, likely
 
 
 def span_column(text: Column) -> Column:

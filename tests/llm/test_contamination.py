@@ -65,3 +65,10 @@ def test_null_repeated_and_no_rows(spark):
     assert sorted((row.doc_id, row.item_id, row.score) for row in rows) == [(1, 7, 1.0), (2, 7, 1.0)]
     assert contamination.contaminated(docs.limit(0), benchmark).count() == 0
     assert contamination.contaminated(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_count_where_all_their_words_stand(spark):
+    docs = documents(spark, ["we know the answer is forty two now", "the answer is forty", "yes", "oh yes", "is the answer forty two"])
+    benchmark = spark.createDataFrame([(1, "The answer is forty two"), (2, "yes"), (3, " \n ")], "item_id long, text string")
+    rows = contamination.contaminated(docs, benchmark).collect()
+    assert sorted((row.doc_id, row.item_id) for row in rows) == [(0, 1), (2, 2)]

@@ -45,6 +45,19 @@ def test_comments_in_articles_stay_out():
     assert main_text.main_text(f"<main><article><p>{LONG}</p></article>{comments}</main>") == LONG.strip()
 
 
+def test_form_around_the_whole_page():
+    story = f"<div><h2>Title</h2><p>{LONG}</p><p>{LONG}</p></div>"
+    for body in (story, f"<article>{story}</article>"):
+        page = f"<body><form id=aspnet><nav>Menu</nav>{body}<input><button>Send</button></form></body>"
+        assert main_text.main_text(page) == f"Title {LONG}{LONG}".strip()
+
+
+def test_all_articles_with_dense_text():
+    teaser = "<article><a href=/>More</a> <a href=/>news</a></article>"
+    articles = f"<article><p>{LONG * 3}</p></article><article><p>{LONG * 2}</p></article>"
+    assert main_text.main_text(f"<div>{articles}</div>{teaser * 9}") == (LONG * 5).strip()
+
+
 def test_broken_markup():
     assert main_text.main_text("") == ""
     assert main_text.main_text("plain &lt;text&gt; only") == "plain <text> only"

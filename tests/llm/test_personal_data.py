@@ -75,3 +75,12 @@ def test_redaction_and_odd_rows(spark):
     assert texts == {0: "é <email>, <phone>!", 1: "<card>", 2: None, 3: "clean", None: None}
     assert pd.personal_spans(docs).count() == 6
     assert pd.personal_spans(docs.limit(0)).count() == 0
+
+
+def test_very_long_numbers_and_very_many_spans():
+    long = "0" * 5000
+    exact, _ = pd.find_spans([f"1.{long}7.3.4 and 1.{long}.3.4 and 1.{long}999.3.4 and 1.{'9' * 5000}.3.4"])
+    assert [kind for kind, *_ in exact[0]] == [1, 1]
+    # Made-up addresses and numbers.
+    exact, likely = pd.find_spans(["mail a@b.com or call (555) 123-4567 today, " * 3000])
+    assert len(exact[0]) == len(likely[0]) == 3000
