@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
+def is_one_object(col: Column) -> Column:
+    """True when nothing but white space follows the JSON object that the text begins with.
+
+    JSON parsers stop at the end of an object, so they accept a line such as ``{"a":1} rest``.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    return F.coalesce(alone & F.rtrim(F.translate(col, "\t\r\n", "   ")).endswith("}"), F.lit(False))
+
+
 def is_json_object(col: Column) -> Column:
-    """True when the text parses as a JSON object (null for null input is made false)."""
-    return F.coalesce(F.json_object_keys(col).isNotNull(), F.lit(False))
+    """True when the text is one JSON object with double quotes; null is none."""
+    parsed = F.from_json(col, "_corrupt STRING", {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    return is_one_object(col) & F.coalesce(parsed.isNotNull() & parsed["_corrupt"].isNull(), F.lit(False))
 
 
 def is_integer_text(col: Column) -> Column:

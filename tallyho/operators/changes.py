@@ -28,8 +28,8 @@ CART_TABLE = "shopCartAnalysis"
 # Positions of addTime, userid, commodityId and merchantId in a cart row image.
 CART_KEY_POSITIONS = [4, 0, 1, 5]
 
-CELL_LIST = r"(?s)^\[(.*)\]([0-9]*)$"
-CELL = r"(?s)\[(.*?), (.*?), (true|false)\](?=, \[|$)"
+CELL_LIST = r"(?s)\A\[(.*)\]([0-9]*)\z"
+CELL = r"(?s)\[(.*?), (.*?), (true|false)\](?=, \[|\z)"
 CELL_TYPE = "array<struct<name: string, value: string, updated: boolean>>"
 
 # Reject reasons, in the order they are tested.

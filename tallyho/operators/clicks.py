@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.periods import periods_array
-from ..functions.text import epoch_ms_or_null, integer_or_null, is_integer_text, is_json_object
+from ..functions.text import epoch_ms_or_null, integer_or_null, is_integer_text, is_json_object, is_one_object
 
 POSITION = ["topic_partition", "record_offset"]
 
@@ -69,10 +69,11 @@ def _parse_once(df: DataFrame, text: Column, schema: str, name: str) -> DataFram
     The parse sits inside a one-element ``inline`` so that the optimizer evaluates it
     once per record: without that barrier, filters and projections that read several
     fields would each be rewritten into a parse of their own. A ``_corrupt`` field
-    holds the text when it is not a JSON object.
+    holds the text when it is not a JSON object; text with more than an object gives null.
     """
     parsed = F.from_json(text, f"{schema}, _corrupt STRING",
                          {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    parsed = F.when(is_one_object(text), parsed)
     return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))
 
 

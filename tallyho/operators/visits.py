@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import integer_or_null
+from ..functions.text import epoch_ms_or_null
 from .clicks import POSITION
 from .ordered import running_max
 
@@ -27,10 +27,10 @@ def known_profiles(visitor_state: DataFrame) -> DataFrame:
     """Usable stored profiles: ``user_id, stored_first, stored_last`` (timestamps).
 
     A profile is usable when its first visit, trimmed, is a decimal integer of epoch
-    milliseconds. The last visit falls back to the first when it is not an integer.
+    milliseconds between the years 1 and 9999. The last visit falls back to the first when it is none.
     """
-    first = integer_or_null(F.trim(F.col("first_visit_time")))
-    last = integer_or_null(F.trim(F.col("last_visit_time")))
+    first = epoch_ms_or_null(F.trim(F.col("first_visit_time")))
+    last = epoch_ms_or_null(F.trim(F.col("last_visit_time")))
     return (visitor_state
             .select("user_id",
                     F.timestamp_millis(first).alias("stored_first"),

@@ -3,11 +3,9 @@
 The running jobs add one batch of clicks to what the stores already hold: visitor
 profiles (``visitor_state``) decide which clicks are new or first visits, and the
 counter store (``stored_counters``) holds the totals that the batch's counts are added
-to. Each job here treats the whole ``click_lines`` table as one batch. It writes the
-new totals (and, for the visit-flagging jobs, the updated profiles) as a committed
-version under the shared checkpoint folder and returns what it wrote, so re-running a
-batch that is already committed changes nothing; :mod:`tallyho.streaming.jobs` runs
-the same steps once per micro-batch.
+to. Each call of a job here counts the records of ``click_lines`` that earlier calls with the same
+``root`` folder have not counted, and returns the new totals; :mod:`tallyho.streaming.jobs` runs the same
+steps once per micro-batch.
 """
 
 from __future__ import annotations
@@ -22,11 +20,11 @@ from ..functions.periods import grain_of_label
 from ..operators import counters, keyed, metrics, visits
 from ..operators import clicks as ck
 from ..session import job_folder, use_utc
+from ..sources.ledger import OffsetLedger
 from ..sources.store import VersionedTable
 from ..sources.tables import read_table
 from . import click_reports as reports
 
-BATCH = 0
 CHANNEL_KEYS = ["channel_id", "period"]
 
 
@@ -39,13 +37,6 @@ def current_counter_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counter_cells(spark, tables_dir).select(*counters.CELL_KEY, "value", "written_at")
 
 
-def commit(spark: SparkSession, job: str, fold: Callable[[DataFrame | None], DataFrame],
-           batch: int = BATCH, root: str | None = None) -> DataFrame:
-    """Commit one batch of a job as a version of its store and return what was written."""
-    store = VersionedTable(spark, root or job_folder(spark, job))
-    return store.apply(batch, fold)
-
-
 def stored_channel(spark: SparkSession, tables_dir: str,
                    qualifiers: dict[str, str]) -> DataFrame:
     """Stored channel counters of some qualifiers as ``channel_id, period, <measures>``."""
@@ -88,25 +79,65 @@ def click_metrics(spark: SparkSession, tables_dir: str) -> dict[str, Metric]:
             "network_usage": usage("network"), "browser_usage": usage("browser")}
 
 
-def add_batch(spark: SparkSession, tables_dir: str, job: str, metric: Metric, rows: DataFrame,
-              root: str | None) -> DataFrame:
-    """Add the clicks to one metric's stored totals, and put rejected records aside.
+def add_batch(spark: SparkSession, tables_dir: str, root: str, columns: list[str],
+              fold: Callable[[DataFrame | None, DataFrame], DataFrame], flagged: bool = True) -> DataFrame:
+    """Add the clicks that earlier calls with this ``root`` have not counted to the stored totals.
 
-    Both are committed below ``root``. Running a job again with the same root finds its batch
-    committed and counts nothing twice; without a root, every call starts afresh.
+    ``fold`` gets the totals so far (none at first) and the new clicks, and returns the new totals. With
+    ``flagged``, clicks come as views and visitors, judged by the profiles that earlier batches left. The
+    ledger of offsets names a batch before anything else is written and the totals end it, so a
+    batch that was cut off is counted once. Records are decoded once for totals, profiles and rejects.
     """
-    root = root or job_folder(spark, job)
-    commit(spark, job, lambda _: reports.click_rejects(spark, tables_dir), root=f"{root}/rejects")
-    deltas = metric.deltas(rows)
-    return commit(spark, job, lambda _: deltas if metric.seed is None else counters.add_counts(
-        metric.seed, deltas, metric.keys, metric.measures), root=f"{root}/totals")
+    totals = VersionedTable(spark, f"{root}/totals")
+    ledger = OffsetLedger(spark, f"{root}/offsets", ck.POSITION)
+    cut_off = ledger.ranges.latest() != totals.latest()
+    batch = ledger.next_batch(reports.click_lines(spark, tables_dir), totals.latest())
+    if batch is None:
+        return totals.current()
+    result = _count_batch(spark, tables_dir, root, columns, fold, flagged, totals, *batch)
+    # What arrived after a batch was cut off is a batch of its own.
+    return add_batch(spark, tables_dir, root, columns, fold, flagged) if cut_off else result
+
+
+def _count_batch(spark: SparkSession, tables_dir: str, root: str, columns: list[str],
+                 fold: Callable[[DataFrame | None, DataFrame], DataFrame], flagged: bool, totals: VersionedTable,
+                 number: int, lines: DataFrame) -> DataFrame:
+    wanted = list(dict.fromkeys([*ck.POSITION, "user_id", "event_time", *columns]))
+    rejected = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    records = VersionedTable(spark, f"{root}/decoded", keep=0).apply(number, lambda _: ck.decode_records(lines).select(
+        *wanted, "reason", rejected).dropDuplicates(ck.POSITION))
+    VersionedTable(spark, f"{root}/rejects", keep=None).apply(
+        number, lambda _: records.where("reason is not null").select(*ck.POSITION, "reason", "line"))
+    clicks = records.where("reason is null").select(*wanted)
+    if not flagged:
+        return totals.apply(number, lambda before: fold(before, clicks))
+    profiles = VersionedTable(spark, f"{root}/profiles")
+    last = profiles.latest(before=number)
+    known = profiles.read(last) if last is not None else profile_seed(spark, tables_dir)
+    profiles.apply(number, lambda _: visits.fold_profiles(known, visits.visit_span(clicks)))
+    rows = visits.views_and_visitors(clicks, known.select("user_id", F.col("last_visit").alias("stored_last")))
+    return totals.apply(number, lambda before: fold(before, rows))
+
+
+def profile_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usable stored profiles as ``user_id, first_visit, last_visit``."""
+    return visits.known_profiles(read_table(spark, tables_dir, "visitor_state")).select(
+        "user_id", F.col("stored_first").alias("first_visit"), F.col("stored_last").alias("last_visit"))
+
+
+def adding(metric: Metric) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
+    """Adds what clicks give for a metric to its totals, which start at the metric's seed."""
+    def fold(before: DataFrame | None, rows: DataFrame) -> DataFrame:
+        totals, deltas = metric.seed if before is None else before, metric.deltas(rows)
+        return deltas if totals is None else counters.add_counts(totals, deltas, metric.keys, metric.measures)
+    return fold
 
 
 def _traffic_job(spark: SparkSession, tables_dir: str, job: str, metric: str, columns: list[str],
                  root: str | None) -> DataFrame:
     """Flag visits against stored profiles and add the batch to a metric's totals."""
-    rows = reports.site_traffic_rows(spark, tables_dir, columns, with_profiles=True)
-    return add_batch(spark, tables_dir, job, click_metrics(spark, tables_dir)[metric], rows, root)
+    return add_batch(spark, tables_dir, root or job_folder(spark, job), columns,
+                     adding(click_metrics(spark, tables_dir)[metric]))
 
 
 def _with_grain(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -114,12 +145,9 @@ def _with_grain(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 
 def channel_pv_uv_counters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Views and visitors per channel and period, and the visitors' new profiles."""
-    root = root or job_folder(spark, "channel_pv_uv_counters")
+    """Views and visitors per channel and period; the visitors' new profiles stay below ``root``."""
     totals = _traffic_job(spark, tables_dir, "channel_pv_uv_counters", "channel_pv_uv",
                           ["channel_id", "weight"], root)
-    commit(spark, "visitor_state", lambda _: reports.visitor_profiles(spark, tables_dir),
-           root=f"{root}/profiles")
     return _with_grain(totals, "channel_id", ["pv", "uv"])
 
 
@@ -139,8 +167,7 @@ def channel_region_counters(spark: SparkSession, tables_dir: str, root: str | No
 def device_counters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     base = counters.stored_measures(counter_cells(spark, tables_dir), "device", counters.DEVICE)
     device = Metric(["row_key"], list(counters.DEVICE), base, metrics.device_report)
-    rows = reports.site_traffic_rows(spark, tables_dir, [], with_profiles=True)
-    return add_batch(spark, tables_dir, "device_counters", device, rows, root)
+    return add_batch(spark, tables_dir, root or job_folder(spark, "device_counters"), [], adding(device))
 
 
 def network_counters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -153,34 +180,24 @@ def browser_counters(spark: SparkSession, tables_dir: str, root: str | None = No
     return _with_grain(totals, "browser", ["visits", "new_users", "old_users"])
 
 
-def hot_channel_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.hot_channels(spark, tables_dir)
-
-
 def hot_channel_counters(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Stored channel totals plus this batch's click weight per channel."""
-    clicks = reports.valid_clicks(spark, tables_dir, ["channel_id", "weight"])
-    return add_batch(spark, tables_dir, "hot_channel_counters",
-                     click_metrics(spark, tables_dir)["hot_channels"], clicks, root)
+    """Stored channel totals plus the new clicks' weight per channel."""
+    return add_batch(spark, tables_dir, root or job_folder(spark, "hot_channel_counters"), ["channel_id", "weight"],
+                     adding(click_metrics(spark, tables_dir)["hot_channels"]), flagged=False)
 
 
 def accumulate_counters(spark: SparkSession, tables_dir: str,
                         root: str | None = None) -> DataFrame:
-    """All current cells plus one batch of hot-channel deltas, committed once.
-
-    The batch is applied twice on purpose: the second application finds the batch
-    committed and returns the stored totals untouched.
-    """
-    root = root or job_folder(spark, "accumulate_counters")
+    """All current cells plus the hot-channel counts of the new clicks."""
     base = counter_cells(spark, tables_dir).select(*counters.CELL_KEY, "value")
-    deltas = counters.as_cells(hot_channel_deltas(spark, tables_dir), "channelrealhot",
-                               counters.HOT_CHANNEL, F.col("channel_id"))
 
-    def fold(prev: DataFrame | None) -> DataFrame:
-        return counters.accumulate(prev if prev is not None else base, deltas)
+    def fold(before: DataFrame | None, clicks: DataFrame) -> DataFrame:
+        deltas = counters.as_cells(metrics.hot_channels(clicks), "channelrealhot", counters.HOT_CHANNEL,
+                                   F.col("channel_id"))
+        return counters.accumulate(base if before is None else before, deltas)
 
-    commit(spark, "accumulate_counters", fold, root=root)
-    return commit(spark, "accumulate_counters", fold, root=root)
+    return add_batch(spark, tables_dir, root or job_folder(spark, "accumulate_counters"), ["channel_id", "weight"],
+                     fold, flagged=False)
 
 
 def profile_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,14 +222,19 @@ def ingest_clicks(spark: SparkSession, tables_dir: str, root: str | None = None)
     """Deliver every posted body as a topic record, once per request.
 
     Records go to a folder standing in for the topic. Each carries its key, by which the topic
-    chooses a partition, so they need no shuffle here, however common one key is.
-    The delivery is a committed version, so a restarted ingest rewrites the same
-    batch instead of appending it again.
+    chooses a partition, so they need no shuffle here, however common one key is. A call with the ``root`` of
+    an earlier one delivers only the requests that came since. Returns all records delivered so far.
     """
     use_utc(spark)
-    records = ck.publish_clicks(read_table(spark, tables_dir, "posted_clicks"))
-    return commit(spark, "ingest_clicks", lambda prev: records,
-                  root=root)
+    root = root or job_folder(spark, "ingest_clicks")
+    delivered = VersionedTable(spark, f"{root}/topic", keep=None)
+    ledger = OffsetLedger(spark, f"{root}/requests", ["endpoint", "request_id"])
+    posted = read_table(spark, tables_dir, "posted_clicks").withColumn("endpoint", F.lit(0))
+    batch = ledger.next_batch(posted, delivered.latest())
+    if batch is not None:
+        number, requests = batch
+        delivered.apply(number, lambda _: ck.publish_clicks(requests))
+    return delivered.read_all()
 
 
 def visitor_profiles_incremental(spark: SparkSession, tables_dir: str,
@@ -226,9 +248,7 @@ def visitor_profiles_incremental(spark: SparkSession, tables_dir: str,
     """
     lines = reports.click_lines(spark, tables_dir)
     store = VersionedTable(spark, root or job_folder(spark, "visitor_profiles_incremental"))
-    state = visits.known_profiles(read_table(spark, tables_dir, "visitor_state")).select(
-        "user_id", F.col("stored_first").alias("first_visit"),
-        F.col("stored_last").alias("last_visit"))
+    state = profile_seed(spark, tables_dir)
     for n, day in enumerate(arrival_days(lines)):
         span = visits.visit_span(ck.decode_clicks(on_day(lines, day), ["user_id", "event_time"]))
         state = store.apply(n, lambda prev, span=span, base=state: visits.fold_profiles(

@@ -2,7 +2,8 @@
 
 Each function lays the input table out as a topic archive in arrival order (several
 files, one micro-batch each), runs the streaming job over it until the archive is
-consumed, and returns the job's final output read back from its store. The jobs are
+consumed, and returns the job's final output read back from its store. With the ``root`` folder of an earlier
+call, a job goes on where that one stopped: records that it has counted change nothing. The jobs are
 those of :mod:`tallyho.streaming.jobs`; pointed at a Kafka topic instead of the
 archive they run unchanged.
 """
@@ -59,29 +60,29 @@ def _final(store: VersionedTable) -> DataFrame:
     return current
 
 
-def stream_hot_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_folder(spark, "stream_hot_channels")
+def stream_hot_channels(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    root = root or job_folder(spark, "stream_hot_channels")
     store = VersionedTable(spark, f"{root}/totals")
     _run(_click_stream(spark, tables_dir, root), jobs.hot_channel_handler(store),
              root)
     return _final(store)
 
 
-def stream_hot_channel_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_folder(spark, "stream_hot_channel_windows")
+def stream_hot_channel_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    root = root or job_folder(spark, "stream_hot_channel_windows")
     store = VersionedTable(spark, f"{root}/windows")
     _run(_click_stream(spark, tables_dir, root),
              jobs.window_handler(store, "channel_id", 3, "clicks"), root)
     return _final(store).select("window_start", "window_end", "channel_id", "clicks")
 
 
-def stream_processing_time_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_processing_time_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Click weight per channel in 3-second windows of the clock that the job runs on.
 
     All clicks of a micro-batch have the time at which Spark planned it. The checkpoint keeps that
     time, so a replayed batch falls into the same window.
     """
-    root = job_folder(spark, "stream_processing_time_windows")
+    root = root or job_folder(spark, "stream_processing_time_windows")
     store = VersionedTable(spark, f"{root}/windows")
     stream = _click_stream(spark, tables_dir, root).withColumn("processed_at", F.current_timestamp())
     _run(stream, jobs.window_handler(store, "channel_id", 3, "clicks", "processed_at"), root)
@@ -92,8 +93,7 @@ def stream_run_metrics(spark: SparkSession, tables_dir: str, root: str | None =
     """The whole click job: six metrics from one read of the stream, each in its own store.
 
     Visits are flagged once per micro-batch and shared. Rejected records and the visitor
-    profiles have stores of their own. With the ``root`` of an earlier run, the job goes on
-    where that one stopped, and records that it has counted change nothing.
+    profiles have stores of their own.
     """
     root = root or job_folder(spark, "stream_run_metrics")
     flags = _arrival_flags(spark, tables_dir, root)
@@ -109,7 +109,7 @@ def stream_run_metrics(spark: SparkSession, tables_dir: str, root: str | None =
 
     columns = ["channel_id", "weight", "network", "browser"]
     handler = jobs.together(jobs.reject_handler(store("rejects", None)),
-                            jobs.profile_handler(store("profiles"), _profile_seed(spark, tables_dir)),
+                            jobs.profile_handler(store("profiles"), store_reports.profile_seed(spark, tables_dir)),
                             jobs.flag_handler(flags, columns, count))
     _run(_click_stream(spark, tables_dir, root), handler, root)
     cells = [_final(store(name)).select(
@@ -120,8 +120,8 @@ def stream_run_metrics(spark: SparkSession, tables_dir: str, root: str | None =
     return reduce(DataFrame.unionByName, cells)
 
 
-def stream_network_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_folder(spark, "stream_network_windows")
+def stream_network_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    root = root or job_folder(spark, "stream_network_windows")
     store = VersionedTable(spark, f"{root}/windows")
     _run(_click_stream(spark, tables_dir, root),
              jobs.window_handler(store, "network", 1, "visits"), root)
@@ -133,13 +133,8 @@ def _arrival_flags(spark: SparkSession, tables_dir: str, root: str) -> jobs.Arri
     return jobs.ArrivalFlags(spark, f"{root}/flags", profiles)
 
 
-def _profile_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return visits.known_profiles(read_table(spark, tables_dir, "visitor_state")).select(
-        "user_id", F.col("stored_first").alias("first_visit"), F.col("stored_last").alias("last_visit"))
-
-
-def stream_flag_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_folder(spark, "stream_flag_visits")
+def stream_flag_visits(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    root = root or job_folder(spark, "stream_flag_visits")
     flags = _arrival_flags(spark, tables_dir, root)
     _run(_click_stream(spark, tables_dir, root), jobs.flag_handler(flags, []),
              root)
@@ -147,8 +142,8 @@ def stream_flag_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     *visits.FLAG_COLUMNS)
 
 
-def stream_channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_folder(spark, "stream_channel_report")
+def stream_channel_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    root = root or job_folder(spark, "stream_channel_report")
     flags = _arrival_flags(spark, tables_dir, root)
     store = VersionedTable(spark, f"{root}/report")
     handler = jobs.flag_handler(flags, ["channel_id", "weight"],
@@ -159,8 +154,8 @@ def stream_channel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "region_pv", "region_uv", "region_new", "region_old")
 
 
-def stream_device_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_folder(spark, "stream_device_report")
+def stream_device_report(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    root = root or job_folder(spark, "stream_device_report")
     flags = _arrival_flags(spark, tables_dir, root)
     store = VersionedTable(spark, f"{root}/report")
     handler = jobs.flag_handler(flags, [], jobs.device_report_sink(store))
@@ -168,10 +163,10 @@ def stream_device_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _final(store)
 
 
-def stream_visitor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_folder(spark, "stream_visitor_profiles")
+def stream_visitor_profiles(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    root = root or job_folder(spark, "stream_visitor_profiles")
     store = VersionedTable(spark, f"{root}/profiles")
-    handler = jobs.profile_handler(store, _profile_seed(spark, tables_dir))
+    handler = jobs.profile_handler(store, store_reports.profile_seed(spark, tables_dir))
     _run(_click_stream(spark, tables_dir, root), handler, root)
     return _final(store)
 
@@ -183,8 +178,8 @@ def _replica_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.replica_state(base, empty)
 
 
-def stream_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_folder(spark, "stream_replica")
+def stream_replica(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    root = root or job_folder(spark, "stream_replica")
     store = VersionedTable(spark, f"{root}/replica")
     rejects = VersionedTable(spark, f"{root}/rejects", keep=None)
     handler = jobs.replica_handler(store, _replica_seed(spark, tables_dir), rejects,
@@ -194,16 +189,16 @@ def stream_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.select(*change_reports.REPLICA_COLUMNS)
 
 
-def tap_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_folder(spark, "tap_changes")
+def tap_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    root = root or job_folder(spark, "tap_changes")
     store = VersionedTable(spark, f"{root}/printed", keep=None)
     _run(_change_stream(spark, tables_dir, root), jobs.tap_handler(store),
              root)
     return store.read_all()
 
 
-def stream_capture_binlog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = job_folder(spark, "stream_capture_binlog")
+def stream_capture_binlog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    root = root or job_folder(spark, "stream_capture_binlog")
     entries = _stream(spark, tables_dir, "binlog_entries", root, arrival="entry_seq")
     store = VersionedTable(spark, f"{root}/lines", keep=None)
     _run(jobs.captured_images(entries), jobs.capture_handler(store), root, bl.LOG_ROW, "batch_id")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.ledger import OffsetLedger
 from ..sources.store import VersionedTable
 from ..sources.tables import SCHEMAS
 
@@ -44,18 +45,22 @@ class FreshRecords:
 
     Each micro-batch commits the positions it passed on. A later batch leaves those out, however
     late a copy arrives, and a replayed batch ignores its own positions, so it gets the same
-    records again. Only the range of offsets that a batch holds is read back.
+    records again. Offsets of a topic are kept as a ledger of merged ranges. Positions in a database log have
+    gaps everywhere; they are kept one by one, and only the range that a batch holds is read back.
     """
 
     def __init__(self, spark: SparkSession, root: str, position: list[str],
                  earliest: str | None = None):
         """``earliest`` names the column whose smallest value decides between unequal copies."""
+        self.ledger = OffsetLedger(spark, root, position) if earliest is None else None
         self.passed = VersionedTable(spark, root, keep=None)
         self.position, self.earliest = position, earliest
 
     def of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The records of a micro-batch that no earlier one held, each once."""
         fresh = self._one_each(batch)
+        if self.ledger is not None:
+            return self.ledger.take(fresh, batch_id)
         earlier = [self.passed.path(v) for v in self.passed.versions() if v < batch_id]
         if earlier:
             offset = self.position[1]
