@@ -87,7 +87,7 @@ def first_images(entries: DataFrame) -> DataFrame:
     rows = (entries.filter((F.col("entry_type") == "ROWDATA") & F.col("op").isin(*OPS))
             .select("log_file", "log_offset", "db_name", "table_name", "op",
                     F.posexplode("rows").alias("row_index", "row"))
-            .select(*LOG_ROW, "db_name", "table_name", F.inline(images)))
+            .select(*LOG_ROW, "db_name", "table_name", F.inline(images)).where(F.size("columns") > 0))
     return (rows.groupBy("table_name", row_key(F.col("db_name"), F.col("table_name"), F.col("columns"))
                          .alias("row_key"))
             .agg(F.min(F.struct(*LOG_ROW, "after", "columns")).alias("first"))

@@ -118,6 +118,13 @@ def last_value(columns: Column, name: str) -> Column:
     return F.trim(F.get(F.reverse(named), 0)["value"])
 
 
+def last_cells(cells: Column) -> Column:
+    """The cells without those whose name comes again later in the list."""
+    return F.filter(cells, lambda c, i: ~F.exists(
+        F.slice(cells, i + 2, F.greatest(F.size(cells), F.lit(1))),
+        lambda d: d["name"] == c["name"]))
+
+
 def written(columns: Column, op: Column) -> Column:
     """The cells a change writes: all on INSERT, flagged ones on UPDATE, none otherwise."""
     return F.filter(columns, lambda c: (op == F.lit("INSERT"))
@@ -188,11 +195,8 @@ def route_changes(changes: DataFrame) -> DataFrame:
     value at its last position.
     """
     kept = with_row_keys(drop_noop_changes(changes))
-    cells = written(F.col("columns"), F.col("op"))
-    last = F.filter(cells, lambda c, i: ~F.exists(
-        F.slice(cells, i + 2, F.greatest(F.size(cells), F.lit(1))),
-        lambda d: d["name"] == c["name"]))
-    as_map = F.map_from_entries(F.transform(last, lambda c: F.struct(c["name"], c["value"])))
+    as_map = F.map_from_entries(F.transform(last_cells(written(F.col("columns"), F.col("op"))),
+                                            lambda c: F.struct(c["name"], c["value"])))
     empty = F.create_map().cast("map<string,string>")
     return kept.select(
         *POSITION, F.col("table_name").alias("target"),

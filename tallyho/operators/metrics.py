@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.periods import GRAINS, LEGACY_DEVICE_KEY, LEGACY_HOUR_12, SECOND_KEY
+from ..functions.periods import (GRAINS, LEGACY_DEVICE_KEY, LEGACY_HOUR_12, SECOND_KEY,
+                                 periods_array)
 
 GRAIN_KEYS = ["grain", "period"]
 
@@ -65,6 +66,25 @@ def channel_region(rows: DataFrame) -> DataFrame:
                       {"pv": "views", "uv": "visitors", "new_users": "new", "old_users": "old"})
 
 
+def region_totals(clicks: DataFrame) -> DataFrame:
+    """Views and distinct visitors of the site, each country, province and city, per period.
+
+    Columns below a row's level are null; an empty city is a city of its own. Clicks shrink to one row
+    per visitor, place and hour before they are added up for every level, and a visitor is part of the
+    key until the last step, so a busy place or the whole site never meets in one task.
+    """
+    place, seen = ["country", "province", "city"], ["grain", "period", "user_id"]
+    hourly = (clicks.groupBy(*place, "user_id", F.date_trunc("hour", "event_time").alias("hour"))
+              .agg(F.count("*").alias("views")))
+    visitors = (hourly.select(*place, "user_id", "views", F.inline(periods_array(F.col("hour"))))
+                .groupingSets([[*place[:depth], *seen] for depth in range(len(place) + 1)], *place, *seen)
+                .agg(F.sum("views").alias("views"),
+                     F.when(F.grouping("country") == 1, "site").when(F.grouping("province") == 1, "country")
+                     .when(F.grouping("city") == 1, "province").otherwise("city").alias("level")))
+    return (visitors.groupBy("level", *place, *GRAIN_KEYS)
+            .agg(_total(F.col("views")).alias("pv"), F.count("*").alias("visitors")))
+
+
 def usage_by(rows: DataFrame, dim: str) -> DataFrame:
     """Visits, new and returning visitors per value of ``dim`` (carrier, browser)."""
     return traffic_by(rows, [dim], {"visits": "views", "new_users": "new", "old_users": "old"})

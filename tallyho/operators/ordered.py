@@ -1,4 +1,4 @@
-"""Running maxima over an ordered key without sorting a whole key in one task.
+"""Running values over an ordered key without sorting a whole key in one task.
 
 A running maximum per key (a topic partition, a user) is a window function, but one
 key can hold a large share of all rows. The order is therefore cut into ranges: each
@@ -37,3 +37,41 @@ def running_max(df: DataFrame, keys: list[str], range_col: Column, order: list[s
     return (within.join(before, [*keys, "_range"], "left")
             .withColumn(out, F.greatest(F.col("_within"), F.col("_before")))
             .drop("_range", "_within", "_before"))
+
+
+def running_count(df: DataFrame, keys: list[str], range_col: Column, order: list[str], out: str,
+                  counted: Column | None = None) -> DataFrame:
+    """Add ``out``: how many rows of the same keys come up to and with this one in ``order``.
+
+    With ``counted``, only rows for which it is true count. Keys and ranges must not be null.
+    """
+    ranged = df.withColumn("_range", range_col).withColumn(
+        "_counts", F.lit(1) if counted is None else counted.cast("int"))
+    upto = (Window.partitionBy(*keys, "_range").orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    earlier = (Window.partitionBy(*keys).orderBy("_range")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    before = (ranged.groupBy(*keys, "_range").agg(F.sum("_counts").alias("_size"))
+              .select(*keys, "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before")))
+    return (ranged.withColumn("_within", F.sum("_counts").over(upto))
+            .join(before, [*keys, "_range"])
+            .withColumn(out, F.col("_before") + F.col("_within"))
+            .drop("_range", "_counts", "_within", "_before"))
+
+
+def neighbour(df: DataFrame, keys: list[str], range_col: Column, order: list[str], columns: list[str],
+              out: str, after: bool = False) -> DataFrame:
+    """Add ``out``: ``columns`` of the row before this one (or after it) among rows of the same keys.
+
+    It is null for the first (or last) row of the keys. Keys and ranges must not be null.
+    """
+    step, edge = (F.lead, F.min_by) if after else (F.lag, F.max_by)
+    ranged = df.withColumn("_range", range_col)
+    seen = F.struct(*columns)
+    edges = (ranged.groupBy(*keys, "_range").agg(edge(seen, F.struct(*order)).alias("_edge"))
+             .select(*keys, "_range", step("_edge").over(Window.partitionBy(*keys).orderBy("_range"))
+                     .alias("_outside")))
+    return (ranged.withColumn("_inside", step(seen).over(Window.partitionBy(*keys, "_range").orderBy(*order)))
+            .join(edges, [*keys, "_range"])
+            .withColumn(out, F.coalesce("_inside", "_outside"))
+            .drop("_range", "_inside", "_outside"))

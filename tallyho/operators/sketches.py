@@ -6,6 +6,9 @@ Misra-Gries summary per partition, computed in Arrow batches: each partition kee
 most ``counters`` candidates, so every estimate undercounts by at most
 ``W / (counters + 1)`` of the total weight ``W``; the per-partition summaries are
 summed with an ordinary aggregation, which keeps that bound.
+
+Visitors of two days are compared through theta sketches, which can be united and
+intersected after they were written. Lateness is summed up in quantile (KLL) sketches.
 """
 
 from __future__ import annotations
@@ -70,3 +73,46 @@ def approx_top_channels(clicks: DataFrame, k: int = 10, counters: int = 2000) ->
     rank = F.row_number().over(Window.orderBy(F.desc("estimate"), F.asc("channel_id")))
     return top.select(rank.cast("int").alias("rank"), "channel_id",
                       F.col("estimate").alias("clicks_estimate"))
+
+
+def visitor_summaries(clicks: DataFrame, log_entries: int = 12) -> DataFrame:
+    """One theta sketch of the visitors of each channel and UTC day: ``channel_id, day, visitors``.
+
+    A sketch keeps at most ``2 ** log_entries`` hashes (32 KB at 12), whatever the number of visitors.
+    """
+    # Sketches skip empty texts, so they get the hash of an id.
+    return (clicks.groupBy("channel_id", F.date_format("event_time", "yyyyMMdd").alias("day"))
+            .agg(F.theta_sketch_agg(F.xxhash64("user_id"), log_entries).alias("visitors")))
+
+
+def returning_visitors(summaries: DataFrame) -> DataFrame:
+    """For every two days of a channel, how many visitors came on either and on both.
+
+    With sketches of 4,096 hashes the standard error of both figures is at most 1.6 % of the visitors on
+    either day; days with fewer visitors than that are exact.
+    """
+    earlier = summaries.select("channel_id", F.col("day").alias("day_a"), F.col("visitors").alias("a"))
+    later = summaries.select("channel_id", F.col("day").alias("day_b"), F.col("visitors").alias("b"))
+    either = F.theta_sketch_estimate(F.theta_union("a", "b"))
+    both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
+    return (earlier.join(later, "channel_id").where("day_a < day_b")
+            .select("channel_id", "day_a", "day_b", either.alias("visitors_either"),
+                    F.least(both, either).alias("visitors_both")))
+
+
+def lateness_profile(timed: DataFrame, shares: list[float], size: int = 1 << 15) -> DataFrame:
+    """The delay that covers each share of the clicks, per topic partition and for all (null).
+
+    ``timed`` holds ``topic_partition, event_time, stream_time``. Sketches of this size miss the rank of a
+    share by about 0.0002; the delays are values that occur, and groups of up to ``size`` clicks are exact.
+    """
+    lateness = F.unix_millis("stream_time") - F.unix_millis("event_time")
+    parts = timed.groupBy("topic_partition").agg(
+        F.count("*").alias("clicks"), F.kll_sketch_agg_bigint(lateness, size).alias("sketch"))
+    groups = (parts.groupingSets([["topic_partition"], []], "topic_partition")
+              .agg(F.sum("clicks").alias("clicks"), F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
+              .where("clicks > 0"))
+    delays = F.array(*[F.struct(F.lit(share).alias("share"), F.kll_sketch_get_quantile_bigint(
+        "sketch", F.lit(share)).alias("delay_ms")) for share in shares])
+    return groups.select("topic_partition", "clicks", F.inline(delays)).select(
+        "topic_partition", "share", "clicks", "delay_ms")

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ..operators import binlog as bl
 from ..operators import changes as ch
-from ..session import use_utc
+from ..operators import history
+from ..session import job_folder, use_utc
+from ..sources.store import VersionedTable
 from ..sources.tables import read_table
 
 REPLICA_COLUMNS = ["table_name", "row_key", "column_name", "value"]
@@ -223,3 +225,40 @@ def replica_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.max("replica_value").alias("replica_value"),
                  F.max("source_value").alias("source_value")))
     return both.filter(~F.trim("replica_value").eqNullSafe(F.trim("source_value")))
+
+
+def replica_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of each replicated row and when it was valid, written below ``root``.
+
+    Each call builds the history anew from all entries; readers see the last one that was finished.
+    """
+    folder = root or job_folder(spark, "replica_history")
+    table = VersionedTable(spark, f"{folder}/history")
+    number = (table.latest() or 0) + 1
+    stage = lambda name, rows: VersionedTable(spark, f"{folder}/{name}").write(rows, number)
+    steps = stage("steps", history.version_steps(binlog_entries(spark, tables_dir)))
+    return table.write(history.row_versions(stage("changes", history.version_changes(steps))), number)
+
+
+def cart_prices_when_added(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base = ch.stored_base(read_table(spark, tables_dir, "replica_cells"))
+    return history.prices_when_added(keyed_changes(spark, tables_dir), topic_position(), base)
+
+
+def rekey_change_topic(spark: SparkSession, tables_dir: str, root: str | None = None,
+                       partitions: int = 4) -> DataFrame:
+    """Rebuild the change topic so that the changes of a replica row lie in one partition in log order.
+
+    Written below ``root``: the records (``topic``) with their partitions and offsets, and those that cannot be
+    decoded (``rejects``). As a late change still takes its place in the log, each call builds the topic anew
+    from all records; one that was cut off leaves the last finished topic in place.
+    """
+    folder = root or job_folder(spark, "rekeyed_changes")
+    topic = VersionedTable(spark, f"{folder}/topic")
+    number = (topic.latest() or 0) + 1
+    stage = lambda name, rows: VersionedTable(spark, f"{folder}/{name}").write(rows, number)
+    decoded_once = ch.with_row_keys(ch.decode_change_records(change_lines(spark, tables_dir))).select(
+        *ch.POSITION, "reason", "log_file", "log_offset", "record_ts", "row_key", "line")
+    records = stage("decoded", decoded_once.dropDuplicates(ch.POSITION))
+    stage("rejects", records.where("reason is not null").select(*ch.POSITION, "reason", "line"))
+    return topic.write(history.in_log_order(records.where("reason is null"), partitions), number)

@@ -102,6 +102,17 @@ def late_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
         *ck.POSITION, "user_id", "channel_id", "event_time", "stream_time", "lateness_ms")
 
 
+def click_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long a job should wait for late clicks: the delay that covers each share of them."""
+    timed = visits.monotonic_time(valid_clicks(spark, tables_dir, ["event_time"]))
+    return sketches.lateness_profile(timed, [0.5, 0.9, 0.95, 0.99, 0.999])
+
+
+def region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.region_totals(valid_clicks(
+        spark, tables_dir, ["event_time", "user_id", "country", "province", "city"]))
+
+
 def hot_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.hot_channels(valid_clicks(spark, tables_dir, ["channel_id", "weight"]))
 

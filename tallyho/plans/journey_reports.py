@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import journeys
+from ..operators import journeys, sketches
+from ..session import job_folder
 from .change_reports import decode_changes
 from .click_reports import stored_profiles, valid_clicks
 
@@ -27,3 +28,14 @@ def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_cart_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
     clicks = valid_clicks(spark, tables_dir, ["user_id", "event_time", "source"])
     return journeys.cart_conversion(clicks, decode_changes(spark, tables_dir))
+
+
+def returning_visitors_between_days(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Visitors of each channel on either and on both of any two days.
+
+    The summaries of all channels and days are written below ``root``; the answers come from them alone.
+    """
+    folder = f"{root or job_folder(spark, 'returning_visitors')}/summaries"
+    clicks = valid_clicks(spark, tables_dir, ["user_id", "channel_id", "event_time"])
+    sketches.visitor_summaries(clicks).write.mode("overwrite").parquet(folder)
+    return sketches.returning_visitors(spark.read.parquet(folder))
