@@ -99,17 +99,13 @@ def prices_when_added(keyed: DataFrame, position: Column, base: DataFrame) -> Da
         F.col("now.price").alias("price_now"))
 
 
-def in_log_order(keyed: DataFrame, partitions: int) -> DataFrame:
-    """Topic records of keyed changes: all of a row in one partition, at gapless offsets in log order.
+def in_log_order(records: DataFrame, order: list[str], partitions: int) -> DataFrame:
+    """Give topic records ``topic_partition`` and ``record_offset``: a key in one partition, in log order.
 
-    ``keyed`` needs ``POSITION, log_file, log_offset, record_ts, row_key, line``.
+    ``records`` holds ``record_key`` and the columns of ``order``, which begins with the log file. Offsets run
+    from 0 without gaps.
     """
-    part = F.pmod(F.xxhash64("row_key"), F.lit(partitions)).cast("int")
-    records = keyed.select(F.col("topic_partition").alias("source_partition"),
-                           F.col("record_offset").alias("source_offset"), part.alias("topic_partition"),
-                           "log_file", "log_offset", "record_ts", F.col("row_key").alias("record_key"),
-                           F.col("line").alias("value"))
-    order = ["log_file", "log_offset", "record_ts", "source_partition", "source_offset"]
-    placed = running_count(records, ["topic_partition"], F.col("log_file"), order, "place")
-    return placed.select("source_partition", "source_offset", "topic_partition",
-                         (F.col("place") - 1).alias("record_offset"), "record_key", "value")
+    part = F.pmod(F.xxhash64("record_key"), F.lit(partitions)).cast("int")
+    placed = running_count(records.withColumn("topic_partition", part), ["topic_partition"], F.col(order[0]),
+                           order, "place")
+    return placed.withColumn("record_offset", F.col("place") - 1).drop("place")

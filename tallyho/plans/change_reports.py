@@ -8,6 +8,8 @@ the order in which records reached the topic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from ..operators import binlog as bl
 from ..operators import changes as ch
 from ..operators import history
 from ..session import job_folder, use_utc
-from ..sources.store import VersionedTable
+from ..sources.store import VersionedTable, run_writer
 from ..sources.tables import read_table
 
 REPLICA_COLUMNS = ["table_name", "row_key", "column_name", "value"]
@@ -88,13 +90,11 @@ def change_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
         *ch.POSITION, "table_name", "row_key")
 
 
-def route_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ch.route_changes(decode_changes(spark, tables_dir))
-
-
-def write_routed(routed: DataFrame, path: str) -> None:
-    """Write routed changes as one folder per target table."""
-    routed.write.mode("overwrite").partitionBy("target").parquet(path)
+def route_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Each effective change as an upsert or delete, written below ``root`` in one folder per target table."""
+    routed = ch.route_changes(decode_changes(spark, tables_dir))
+    write = run_writer(spark, root or job_folder(spark, "routed_changes"), "routed")
+    return write("routed", routed.withColumn("table", F.col("target")), folders="table").select(routed.columns)
 
 
 def replica_from_changes(keyed: DataFrame, position: F.Column,
@@ -117,12 +117,42 @@ def replica_tombstones(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("pos.log_offset").alias("log_offset"))
 
 
-def replicate_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def current_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored replicas after all changes, without writing them."""
     base = ch.stored_base(read_table(spark, tables_dir, "replica_cells"))
     cells, _ = replica_from_changes(keyed_changes(spark, tables_dir), topic_position(), base)
     return cells.select(*REPLICA_COLUMNS)
 
 
+def decoded_once(spark: SparkSession, tables_dir: str, write: Callable[..., DataFrame]) -> DataFrame:
+    """The valid changes with row keys; they and the records that cannot be decoded (``rejects``) are written."""
+    records = write("decoded", ch.with_row_keys(ch.decode_change_records(change_lines(spark, tables_dir)))
+                    .drop("record_key").dropDuplicates(ch.POSITION))
+    write("rejects", records.where("reason is not null").select(*ch.POSITION, "reason", "line"))
+    return records.where("reason is null")
+
+
+def replicate_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the change topic to the replicas below ``root``, which start as the stored ones.
+
+    Cells and deletes keep their log positions. A later call goes on from them, so records that were applied
+    before change nothing, late ones find their place, and a deleted row stays deleted even if the topic no
+    longer holds its delete.
+    """
+    folder = root or job_folder(spark, "replicate_tables")
+    write, replica = run_writer(spark, folder, "cells"), VersionedTable(spark, f"{folder}/cells")
+    writes, deletes = ch.change_events(decoded_once(spark, tables_dir, write), topic_position())
+    last = replica.latest()
+    if last is None:
+        writes = writes.unionByName(ch.stored_base(read_table(spark, tables_dir, "replica_cells")))
+    else:
+        writes = writes.unionByName(replica.read(last))
+        deletes = deletes.unionByName(VersionedTable(spark, f"{folder}/deletes").read(last))
+    cells, tombstones = ch.replay(writes, deletes)
+    write("deletes", tombstones)
+    return write("cells", cells).select(*REPLICA_COLUMNS)
+
+
 def cart_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     carts = keyed_changes(spark, tables_dir).filter(F.col("table_name") == ch.CART_TABLE)
     pairs = carts.select(ch.legacy_cart_key(F.col("columns")).alias("legacy_key"),
@@ -139,7 +169,7 @@ def cart_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_commodity_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells = replicate_tables(spark, tables_dir).filter(F.col("table_name") == "commodity")
+    cells = current_replica(spark, tables_dir).filter(F.col("table_name") == "commodity")
     return ch.typed_rows(cells, COMMODITY_SPEC)
 
 
@@ -169,18 +199,27 @@ def encode_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bl.encode_changes(bl.row_images(binlog_entries(spark, tables_dir)))
 
 
-def capture_binlog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bl.capture_binlog(binlog_entries(spark, tables_dir))
+def capture_binlog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The change lines of the polled entries, written below ``root``."""
+    write = run_writer(spark, root or job_folder(spark, "capture_binlog"), "lines")
+    return write("lines", bl.capture_binlog(binlog_entries(spark, tables_dir)))
 
 
-def publish_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bl.publish_changes(binlog_entries(spark, tables_dir))
+def publish_changes(spark: SparkSession, tables_dir: str, root: str | None = None,
+                    partitions: int = 4) -> DataFrame:
+    """Topic records of captured changes, written below ``root`` with their partitions and offsets."""
+    records = bl.publish_changes(binlog_entries(spark, tables_dir))
+    write = run_writer(spark, root or job_folder(spark, "publish_changes"), "topic")
+    placed = history.in_log_order(write("records", records), bl.LOG_ROW, partitions)
+    return write("topic", placed).select(records.columns)
 
 
-def replicate_binlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def replicate_binlog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Replicas built from the polled entries alone, written below ``root``."""
     images = bl.keyed_images(binlog_entries(spark, tables_dir))
     cells, _ = replica_from_changes(images, F.col("position"))
-    return cells.select(*REPLICA_COLUMNS)
+    write = run_writer(spark, root or job_folder(spark, "replicate_binlog"), "cells")
+    return write("cells", cells.select(*REPLICA_COLUMNS))
 
 
 def replica_rejects_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,7 +257,7 @@ def replica_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(F.max(F.struct("place", "cell.value")).alias("last"))
               .select(*keys, "column_name", absent.alias("replica_value"),
                       F.col("last.value").alias("source_value")))
-    replica = (replicate_tables(spark, tables_dir).join(shown.select(*keys), keys, "left_semi")
+    replica = (current_replica(spark, tables_dir).join(shown.select(*keys), keys, "left_semi")
                .select(*keys, "column_name", F.col("value").alias("replica_value"),
                        absent.alias("source_value")))
     both = (source.unionByName(replica).groupBy(*keys, "column_name")
@@ -232,12 +271,9 @@ def replica_history(spark: SparkSession, tables_dir: str, root: str | None = Non
 
     Each call builds the history anew from all entries; readers see the last one that was finished.
     """
-    folder = root or job_folder(spark, "replica_history")
-    table = VersionedTable(spark, f"{folder}/history")
-    number = (table.latest() or 0) + 1
-    stage = lambda name, rows: VersionedTable(spark, f"{folder}/{name}").write(rows, number)
-    steps = stage("steps", history.version_steps(binlog_entries(spark, tables_dir)))
-    return table.write(history.row_versions(stage("changes", history.version_changes(steps))), number)
+    write = run_writer(spark, root or job_folder(spark, "replica_history"), "history")
+    steps = write("steps", history.version_steps(binlog_entries(spark, tables_dir)))
+    return write("history", history.row_versions(write("changes", history.version_changes(steps))))
 
 
 def cart_prices_when_added(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,12 +289,10 @@ def rekey_change_topic(spark: SparkSession, tables_dir: str, root: str | None =
     decoded (``rejects``). As a late change still takes its place in the log, each call builds the topic anew
     from all records; one that was cut off leaves the last finished topic in place.
     """
-    folder = root or job_folder(spark, "rekeyed_changes")
-    topic = VersionedTable(spark, f"{folder}/topic")
-    number = (topic.latest() or 0) + 1
-    stage = lambda name, rows: VersionedTable(spark, f"{folder}/{name}").write(rows, number)
-    decoded_once = ch.with_row_keys(ch.decode_change_records(change_lines(spark, tables_dir))).select(
-        *ch.POSITION, "reason", "log_file", "log_offset", "record_ts", "row_key", "line")
-    records = stage("decoded", decoded_once.dropDuplicates(ch.POSITION))
-    stage("rejects", records.where("reason is not null").select(*ch.POSITION, "reason", "line"))
-    return topic.write(history.in_log_order(records.where("reason is null"), partitions), number)
+    write = run_writer(spark, root or job_folder(spark, "rekeyed_changes"), "topic")
+    records = decoded_once(spark, tables_dir, write).select(
+        F.col("topic_partition").alias("source_partition"), F.col("record_offset").alias("source_offset"),
+        "log_file", "log_offset", "record_ts", F.col("row_key").alias("record_key"), F.col("line").alias("value"))
+    order = ["log_file", "log_offset", "record_ts", "source_partition", "source_offset"]
+    return write("topic", history.in_log_order(records, order, partitions).select(
+        "source_partition", "source_offset", "topic_partition", "record_offset", "record_key", "value"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..operators import clicks as ck
 from ..operators import metrics, sketches, visits
-from ..session import use_utc
+from ..session import job_folder, use_utc
+from ..sources.store import run_writer
 from ..sources.tables import read_table
 
 FLAGS = visits.FLAG_COLUMNS
@@ -84,9 +85,11 @@ def attach_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.attach_profile(clicks, read_table(spark, tables_dir, "visitor_state"))
 
 
-def visitor_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def visitor_profiles(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The stored profiles brought up to date with the clicks, written below ``root``."""
     clicks = valid_clicks(spark, tables_dir, ["user_id", "event_time"])
-    return visits.visitor_profiles(clicks, read_table(spark, tables_dir, "visitor_state"))
+    write = run_writer(spark, root or job_folder(spark, "visitor_profiles"), "profiles")
+    return write("profiles", visits.visitor_profiles(clicks, read_table(spark, tables_dir, "visitor_state")))
 
 
 def monotonic_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,6 +206,15 @@ def wrap_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ck.wrap_clicks(read_table(spark, tables_dir, "posted_clicks"))
 
 
-def publish_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def publish_clicks(spark: SparkSession, tables_dir: str, root: str | None = None,
+                   partitions: int = 4) -> DataFrame:
+    """Topic records of posted clicks, written below ``root`` in a folder per topic partition.
+
+    A user's clicks share a partition; clicks without a key are spread over all of them.
+    """
     use_utc(spark)
-    return ck.publish_clicks(read_table(spark, tables_dir, "posted_clicks"))
+    records = ck.publish_clicks(read_table(spark, tables_dir, "posted_clicks"))
+    part = F.pmod(F.xxhash64(F.coalesce("record_key", F.col("request_id").cast("string"))), F.lit(partitions))
+    write = run_writer(spark, root or job_folder(spark, "publish_clicks"), "topic")
+    return write("topic", records.withColumn("topic_partition", part), folders="topic_partition").select(
+        records.columns)

@@ -62,8 +62,9 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(*[self.path(v) for v in versions])
 
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(version))
+    def write(self, df: DataFrame, version: int, folders: str | None = None) -> DataFrame:
+        """Write and commit a version; ``folders`` names a column whose values get a folder each."""
+        df.write.mode("overwrite").partitionBy(*([folders] if folders else [])).parquet(self.path(version))
         self._prune(version)
         return self.read(version)
 
@@ -93,3 +94,13 @@ class VersionedTable:
     def current(self) -> DataFrame | None:
         last = self.latest()
         return self.read(last) if last is not None else None
+
+
+def run_writer(spark: SparkSession, folder: str, result: str) -> Callable[..., DataFrame]:
+    """A function ``(name, rows, folders=None)`` that writes the tables of one run of a job below ``folder``.
+
+    All get the version after the last finished one of ``result``, which the job has to write last. A run that
+    was cut off is therefore done again under the same version, and readers never see a part of it.
+    """
+    version = (VersionedTable(spark, f"{folder}/{result}").latest() or 0) + 1
+    return lambda name, rows, folders=None: VersionedTable(spark, f"{folder}/{name}").write(rows, version, folders)
