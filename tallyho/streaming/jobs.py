@@ -224,10 +224,13 @@ def replica_handler(store: VersionedTable, seed: DataFrame, rejects: VersionedTa
 
 
 def tap_handler(store: VersionedTable) -> Handler:
-    """Print each batch's decoded changes from the executors and keep what was printed."""
+    """Print each batch's decoded changes to the console of the job and keep what was printed.
+
+    The rows are fetched one partition at a time, so the console never holds a whole batch.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = store.apply(batch_id, lambda _: ch.decode_changes(batch))
-        decoded.foreach(lambda row: print(row))
+        for row in store.apply(batch_id, lambda _: ch.decode_changes(batch)).toLocalIterator():
+            print(row)
     return handle
 
 

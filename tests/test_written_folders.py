@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyho.operators import binlog, changes
 from tallyho.plans import change_reports, click_reports
+from tallyho.sources.store import VersionedTable
 from tallyho.sources.tables import CHANGE_LINES
+from tallyho.streaming import jobs
 
 from compare import rows_of_spark
 from conftest import tables_dir
@@ -81,3 +83,12 @@ def test_replicas_equal_those_that_are_not_written(spark):
     folder = tables_dir("odd")
     assert rows_of_spark(change_reports.replicate_tables(spark, folder)) == rows_of_spark(
         change_reports.current_replica(spark, folder))
+
+
+def test_decoded_changes_reach_the_console(spark, capsys):
+    # Made-up change line.
+    batch = spark.createDataFrame([(0, 1, None, "key", "f1#CS#7#CS#mall#CS#commodity#CS#DELETE#CS#[[a, shown, false]]1"),
+                                   (0, 2, None, "key", "cut off")], CHANGE_LINES)
+    jobs.tap_handler(VersionedTable(spark, f"{new_folder()}/printed"))(batch, 0)
+    printed = capsys.readouterr().out.splitlines()
+    assert len(printed) == 1 and "shown" in printed[0] and "DELETE" in printed[0]
