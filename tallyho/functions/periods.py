@@ -24,10 +24,6 @@ SECOND_KEY = "yyyyMMddHHmmss"
 GRAIN_BY_LABEL_LENGTH = {10: "hour", 8: "day", 6: "month"}
 
 
-def period_label(ts: Column, pattern: str) -> Column:
-    return F.date_format(ts, pattern)
-
-
 def grain_of_label(label: Column) -> Column:
     length = F.length(label)
     expr = F.lit(None).cast("string")

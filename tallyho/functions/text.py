@@ -33,11 +33,6 @@ def integer_or_null(col: Column, type_name: str = "bigint") -> Column:
     return F.when(is_integer_text(col), col.try_cast(type_name))
 
 
-def is_blank(col: Column) -> Column:
-    """Null, empty, or only spaces."""
-    return F.coalesce(F.trim(col) == F.lit(""), F.lit(True))
-
-
 def epoch_ms_or_null(col: Column) -> Column:
     """Text of epoch milliseconds as a long, or null outside the years 1 to 9999."""
     millis = integer_or_null(col)

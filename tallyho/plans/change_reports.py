@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import binlog as bl
 from ..operators import changes as ch
-from ..operators import history
+from ..operators import history, keyed
 from ..session import job_folder, use_utc
 from ..sources.store import VersionedTable, run_writer
 from ..sources.tables import read_table
@@ -175,10 +175,9 @@ def typed_commodity_replica(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delete_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored replica cells after removing every row deleted in the change log."""
-    deleted = (keyed_changes(spark, tables_dir).filter(F.col("op") == "DELETE")
-               .select("table_name", "row_key").distinct())
+    deleted = keyed_changes(spark, tables_dir).filter(F.col("op") == "DELETE")
     stored = read_table(spark, tables_dir, "replica_cells")
-    return stored.join(deleted, ["table_name", "row_key"], "left_anti")
+    return keyed.delete_rows(stored, deleted, ["table_name", "row_key"])
 
 
 def select_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,17 +41,3 @@ def write_topic(records: DataFrame, servers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", servers)
      .option("topic", topic)
      .save())
-
-
-def write_records_folder(records: DataFrame, path: str, order: list[str] | None = None,
-                         partitions: int | None = None) -> None:
-    """Write topic records to a folder instead of a broker.
-
-    Records are hash-partitioned by key so that, like a topic partitioner, all records
-    of one key land in one file, sorted by ``order`` (the log order) within it.
-    """
-    keyed = records.repartition(partitions, "record_key") if partitions else \
-        records.repartition("record_key")
-    if order:
-        keyed = keyed.sortWithinPartitions(*order)
-    keyed.write.mode("overwrite").parquet(path)

@@ -92,3 +92,12 @@ def test_decoded_changes_reach_the_console(spark, capsys):
     jobs.tap_handler(VersionedTable(spark, f"{new_folder()}/printed"))(batch, 0)
     printed = capsys.readouterr().out.splitlines()
     assert len(printed) == 1 and "shown" in printed[0] and "DELETE" in printed[0]
+
+
+def test_rows_deleted_in_the_log_leave_the_store(spark):
+    folder = tables_dir("odd")
+    deleted = {(c.table_name, c.row_key) for c in change_reports.keyed_changes(spark, folder).collect()
+               if c.op == "DELETE"}
+    stored = spark.read.parquet(f"{folder}/replica_cells.parquet")
+    kept = change_reports.delete_keys(spark, folder)
+    assert rows_of_spark(kept) == [row for row in rows_of_spark(stored) if row[:2] not in deleted]
