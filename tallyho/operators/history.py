@@ -23,10 +23,10 @@ def _named_values(cells: Column) -> Column:
     return F.array_sort(F.transform(named, lambda c: F.struct(c["name"].alias("name"), c["value"].alias("value"))))
 
 
-def version_steps(entries: DataFrame) -> DataFrame:
-    """What opens or closes a version of a row, in the order of ``LOG_ROW`` and ``step``.
+def row_changes(entries: DataFrame) -> DataFrame:
+    """Each row of the log once, with its images before and after and the row key of either.
 
-    A row whose first image is a before image existed already: its version opens at an unknown time.
+    An image that is empty or that the operation does not have is null, and so is its key.
     """
     entries = drop_transaction_markers(entries)
     rows = (entries.filter((F.col("entry_type") == "ROWDATA") & F.col("op").isin(*OPS))
@@ -37,9 +37,17 @@ def version_steps(entries: DataFrame) -> DataFrame:
             .select(*LOG_ROW, "first.*"))
     image = lambda cells, *ops: F.when(F.col("op").isin(*ops) & (F.size(cells) > 0), cells)
     key = lambda cells: F.when(cells.isNotNull(), row_key(F.col("db_name"), F.col("table_name"), cells))
-    rows = rows.select("*", image(F.col("row.before"), "UPDATE", "DELETE").alias("before"),
+    return rows.select("*", image(F.col("row.before"), "UPDATE", "DELETE").alias("before"),
                        image(F.col("row.after"), "INSERT", "UPDATE").alias("after")).select(
         "*", key(F.col("before")).alias("old_key"), key(F.col("after")).alias("new_key"))
+
+
+def version_steps(entries: DataFrame) -> DataFrame:
+    """What opens or closes a version of a row, in the order of ``LOG_ROW`` and ``step``.
+
+    A row whose first image is a before image existed already: its version opens at an unknown time.
+    """
+    rows = row_changes(entries)
     values = _named_values(F.col("after"))
     ends = F.col("old_key").isNotNull() & ((F.col("op") == "DELETE") | (F.col("old_key") != F.col("new_key")))
     step = lambda number, row, cells: F.struct(F.lit(number).alias("step"), row.alias("row_key"), cells.alias("cells"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import binlog as bl
 from ..operators import changes as ch
-from ..operators import history, keyed
+from ..operators import history, keyed, renames
 from ..session import job_folder, use_utc
 from ..sources.store import VersionedTable, run_writer
 from ..sources.tables import read_table
@@ -221,6 +221,32 @@ def replicate_binlog(spark: SparkSession, tables_dir: str, root: str | None = No
     return write("cells", cells.select(*REPLICA_COLUMNS))
 
 
+def replicate_renamed_rows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Apply the polled entries to the stored replicas; a row whose key changes moves with all its cells.
+
+    The cells and the place in the log up to which they hold (``applied``) are written below ``root``. A later
+    call goes on from there and leaves out what was polled again, so a key that a row has left stays free.
+    """
+    folder = root or job_folder(spark, "replicate_renamed_rows")
+    write, replica = run_writer(spark, folder, "cells"), VersionedTable(spark, f"{folder}/cells")
+    changes, last = history.row_changes(binlog_entries(spark, tables_dir)), replica.latest()
+    place = F.struct(*bl.LOG_ROW)
+    if last is None:
+        stored = ch.stored_base(read_table(spark, tables_dir, "replica_cells")).select(*REPLICA_COLUMNS)
+        applied = changes.select(*bl.LOG_ROW)
+    else:
+        stored, done = replica.read(last), VersionedTable(spark, f"{folder}/applied").read(last)
+        applied = changes.select(*bl.LOG_ROW).unionByName(done)
+        for row in done.collect():  # one row, or none if nothing was polled yet
+            reached = F.struct(F.lit(row["log_file"]), F.lit(row["log_offset"]).cast("long"), F.lit(row["row_index"]))
+            changes = changes.where((F.col("log_file") >= row["log_file"]) & (place > reached))
+    steps = write("steps", renames.row_steps(changes, stored))
+    stretches = write("stretches", renames.in_stretches(steps))
+    places = renames.last_places(stretches, VersionedTable(spark, f"{folder}/moves"))
+    write("applied", applied.agg(F.max(place).alias("last")).where("last is not null").select("last.*"))
+    return write("cells", renames.surviving_cells(stretches, places)).where("column_name is not null")
+
+
 def replica_rejects_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many change records could not be decoded, per UTC day of arrival and reason."""
     rejects = ch.change_rejects(change_lines(spark, tables_dir), "record_ts")
