@@ -89,3 +89,40 @@ def cart_conversion(clicks: DataFrame, changes: DataFrame) -> DataFrame:
              .withColumn("added", F.lit(True)))
     return (visitors.join(carts, ["day", "user_id"], "left").groupBy("day", "source")
             .agg(F.count("*").alias("visitors"), F.count("added").alias("cart_users")))
+
+
+# A click more than this many minutes after the one before begins a new session.
+SESSION_GAP = 30
+
+
+def session_parts(clicks: DataFrame) -> DataFrame:
+    """The clicks of each user and half hour as one part of a session.
+
+    Clicks of one half hour are never far enough apart to belong to different sessions, so however many clicks
+    a user makes, the parts are bounded by the time they span.
+    """
+    click = F.struct("event_time", *POSITION, "channel_id", "source")
+    half_hour = F.floor(F.unix_seconds("event_time") / (60 * SESSION_GAP))
+    return clicks.groupBy("user_id", half_hour.alias("_slot")).agg(
+        F.min(click).alias("first"), F.max(click).alias("last"), F.count("*").alias("clicks"),
+        F.collect_set("channel_id").alias("channels")).drop("_slot")
+
+
+def joined_sessions(parts: DataFrame) -> DataFrame:
+    """Parts of sessions (and whole ones) of which no more than ``SESSION_GAP`` minutes part any two, put together."""
+    by_start = Window.partitionBy("user_id").orderBy("first")
+    reached = F.max("last.event_time").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("first.event_time") > reached + F.make_dt_interval(mins=F.lit(SESSION_GAP)), F.lit(True))
+    return (parts.withColumn("_begins", begins.cast("int"))
+            .withColumn("_session", F.sum("_begins").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("user_id", "_session")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("clicks").alias("clicks"),
+                 F.array_distinct(F.flatten(F.collect_list("channels"))).alias("channels")).drop("_session"))
+
+
+def session_rows(sessions: DataFrame) -> DataFrame:
+    """One row per session with where it began and ended and what brought the visitor."""
+    return sessions.select(
+        "user_id", F.col("first.event_time").alias("session_start"), F.col("last.event_time").alias("session_end"),
+        "clicks", F.size("channels").cast("long").alias("channels"), F.col("first.channel_id").alias("landing_channel"),
+        F.col("last.channel_id").alias("exit_channel"), F.col("first.source").alias("source"))

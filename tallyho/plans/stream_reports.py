@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..operators import binlog as bl
 from ..operators import changes as ch
 from ..operators import clicks as ck
-from ..operators import visits
+from ..operators import journeys, visits
 from ..session import job_folder, use_utc
 from ..sources.store import VersionedTable
 from ..sources.tables import read_table
@@ -178,6 +178,24 @@ def _replica_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.replica_state(base, empty)
 
 
+def stream_visitor_sessions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Each visitor's clicks as sessions, kept current from the click stream."""
+    root = root or job_folder(spark, "stream_visitor_sessions")
+    store = VersionedTable(spark, f"{root}/sessions")
+    _run(_click_stream(spark, tables_dir, root), jobs.session_handler(store), root)
+    return journeys.session_rows(_final(store))
+
+
+def stream_click_archive(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Archive the click topic in a folder per day below ``root``; returns the unbroken runs of offsets it holds."""
+    root = root or job_folder(spark, "stream_click_archive")
+    ledger = VersionedTable(spark, f"{root}/ledger")
+    _run(_click_stream(spark, tables_dir, root), jobs.archive_handler(f"{root}/archive", ledger), root)
+    return _final(ledger).select(
+        "part.day", "part.topic_partition", F.col("first").alias("first_offset"), F.col("last").alias("last_offset"),
+        (F.col("last") - F.col("first") + 1).alias("records"))
+
+
 def stream_replica(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     root = root or job_folder(spark, "stream_replica")
     store = VersionedTable(spark, f"{root}/replica")

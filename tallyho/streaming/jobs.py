@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ..operators import changes as ch
 from ..operators import binlog as bl
 from ..operators import clicks as ck
-from ..operators import counters, metrics, visits
+from ..operators import counters, journeys, metrics, visits
+from ..sources.ledger import merged, ranges_of
 from ..sources.store import VersionedTable
 from .sources import FreshRecords
 
@@ -189,6 +190,29 @@ def profile_handler(store: VersionedTable, seed: DataFrame) -> Handler:
     return handle
 
 
+def session_handler(store: VersionedTable) -> Handler:
+    """Put each batch's clicks into the sessions so far; late ones may extend a session or join two."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parts = journeys.session_parts(clicks_of(batch, ["user_id", "event_time", "channel_id", "source"]))
+        store.apply(batch_id, lambda prev: journeys.joined_sessions(parts if prev is None else prev.unionByName(parts)))
+    return handle
+
+
+def archive_handler(folder: str, ledger: VersionedTable) -> Handler:
+    """Add each batch's records, unchanged, to a folder per UTC day of arrival, and their offsets to the ledger.
+
+    A batch has its own folder within each day, so one that is replayed replaces only what it wrote itself.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records = batch.withColumns({"day": F.date_format("record_ts", "yyyyMMdd"), "batch": F.lit(batch_id)})
+        (records.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch").parquet(folder))
+        new = ranges_of(records.select(F.struct("day", "topic_partition").alias("part"),
+                                       F.col("record_offset").alias("offset")))
+        ledger.apply(batch_id, lambda prev: new if prev is None else merged(prev.unionByName(new)))
+    return handle
+
+
 def replica_state(cells: DataFrame, tombstones: DataFrame) -> DataFrame:
     """Replica cells with their log positions and each key's last delete, as one table."""
     return (cells.withColumn("deleted_at", F.lit(None).cast(tombstones.schema["deleted_at"]
