@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import journeys, sketches
+from ..operators import forecasts, journeys, sketches
 from ..session import job_folder
 from .change_reports import decode_changes
 from .click_reports import stored_profiles, valid_clicks
@@ -39,3 +39,8 @@ def returning_visitors_between_days(spark: SparkSession, tables_dir: str, root:
     clicks = valid_clicks(spark, tables_dir, ["user_id", "channel_id", "event_time"])
     sketches.visitor_summaries(clicks).write.mode("overwrite").parquet(folder)
     return sketches.returning_visitors(spark.read.parquet(folder))
+
+
+def channel_traffic_forecast(spark: SparkSession, tables_dir: str, start: str = "2026-04-28 00:00:00") -> DataFrame:
+    """Each channel's hourly views in the week from ``start`` beside what was to be expected before it."""
+    return forecasts.hourly_forecast(valid_clicks(spark, tables_dir, ["channel_id", "event_time", "weight"]), start)
