@@ -23,7 +23,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of equal or near-equal texts."""
+    """Keep one document of each group of equal or near-equal texts.
+
+    Documents are told apart by doc_id: rows that share an id stay or go together.
+    """
     copies = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
