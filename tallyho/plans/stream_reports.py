@@ -1,8 +1,7 @@
 """The streaming jobs run over a folder of tables, as a backfill.
 
-Each function lays the input table out as a topic archive in arrival order (several
-files, one micro-batch each), runs the streaming job over it until the archive is
-consumed, and returns the job's final output read back from its store. With the ``root`` folder of an earlier
+Each function adds the input table to a topic archive in arrival order, in several parts
+of one micro-batch each, runs the streaming job over every part as it comes, and returns the job's final output read back from its store. With the ``root`` folder of an earlier
 call, a job goes on where that one stopped: records that it has counted change nothing. The jobs are
 those of :mod:`tallyho.streaming.jobs`; pointed at a Kafka topic instead of the
 archive they run unchanged.
@@ -10,6 +9,7 @@ archive they run unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from ..session import job_folder, use_utc
 from ..sources.store import VersionedTable
 from ..sources.tables import read_table
 from ..streaming import jobs
-from ..streaming.sources import FreshRecords, read_stream, stage_stream
+from ..streaming.sources import FreshRecords, arrival_ranges, read_stream
 from . import change_reports, store_reports
 from .store_reports import arrival_days, on_day
 
@@ -31,26 +31,21 @@ from .store_reports import arrival_days, on_day
 BATCHES = 4
 
 
-def _stream(spark: SparkSession, tables_dir: str, table: str, root: str,
-            arrival: str = "record_ts", batches: int = BATCHES) -> DataFrame:
+def _run(spark: SparkSession, tables_dir: str, table: str, handler: jobs.Handler, root: str,
+         prepared: Callable[[DataFrame], DataFrame] = lambda stream: stream, arrival: str = "record_ts",
+         position: list[str] = ck.POSITION, earliest: str | None = None) -> None:
+    """Run a streaming job over a table; each range of ``arrival`` is added to the archive and then read as one batch."""
     use_utc(spark)
     folder = f"{root}/source"
-    stage_stream(read_table(spark, tables_dir, table), folder, arrival, batches)
-    return read_stream(spark, folder, table)
-
-
-def _click_stream(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    return _stream(spark, tables_dir, "click_lines", root)
+    job = jobs.once_each(FreshRecords(spark, f"{root}/positions", position, earliest), handler)
+    for records in arrival_ranges(read_table(spark, tables_dir, table), arrival, BATCHES):
+        records.write.mode("append").parquet(folder)
+        stream = read_stream(spark, folder, table, max_files_per_trigger=None)
+        jobs.run(prepared(stream), job, f"{root}/checkpoint")
 
 
-def _change_stream(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
-    return _stream(spark, tables_dir, "change_lines", root)
-
-
-def _run(stream: DataFrame, handler: jobs.Handler, root: str,
-         position: list[str] = ck.POSITION, earliest: str | None = None) -> None:
-    fresh = FreshRecords(stream.sparkSession, f"{root}/positions", position, earliest)
-    jobs.run(stream, jobs.once_each(fresh, handler), f"{root}/checkpoint")
+def _run_clicks(spark: SparkSession, tables_dir: str, handler: jobs.Handler, root: str, **options) -> None:
+    _run(spark, tables_dir, "click_lines", handler, root, **options)
 
 
 def _final(store: VersionedTable) -> DataFrame:
@@ -63,16 +58,14 @@ def _final(store: VersionedTable) -> DataFrame:
 def stream_hot_channels(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     root = root or job_folder(spark, "stream_hot_channels")
     store = VersionedTable(spark, f"{root}/totals")
-    _run(_click_stream(spark, tables_dir, root), jobs.hot_channel_handler(store),
-             root)
+    _run_clicks(spark, tables_dir, jobs.hot_channel_handler(store), root)
     return _final(store)
 
 
 def stream_hot_channel_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     root = root or job_folder(spark, "stream_hot_channel_windows")
     store = VersionedTable(spark, f"{root}/windows")
-    _run(_click_stream(spark, tables_dir, root),
-             jobs.window_handler(store, "channel_id", 3, "clicks"), root)
+    _run_clicks(spark, tables_dir, jobs.window_handler(store, "channel_id", 3, "clicks"), root)
     return _final(store).select("window_start", "window_end", "channel_id", "clicks")
 
 
@@ -84,8 +77,8 @@ def stream_processing_time_windows(spark: SparkSession, tables_dir: str, root: s
     """
     root = root or job_folder(spark, "stream_processing_time_windows")
     store = VersionedTable(spark, f"{root}/windows")
-    stream = _click_stream(spark, tables_dir, root).withColumn("processed_at", F.current_timestamp())
-    _run(stream, jobs.window_handler(store, "channel_id", 3, "clicks", "processed_at"), root)
+    _run_clicks(spark, tables_dir, jobs.window_handler(store, "channel_id", 3, "clicks", "processed_at"), root,
+                prepared=lambda stream: stream.withColumn("processed_at", F.current_timestamp()))
     return _final(store).select("window_start", "window_end", "channel_id", "clicks")
 
 
@@ -111,7 +104,7 @@ def stream_run_metrics(spark: SparkSession, tables_dir: str, root: str | None =
     handler = jobs.together(jobs.reject_handler(store("rejects", None)),
                             jobs.profile_handler(store("profiles"), store_reports.profile_seed(spark, tables_dir)),
                             jobs.flag_handler(flags, columns, count))
-    _run(_click_stream(spark, tables_dir, root), handler, root)
+    _run_clicks(spark, tables_dir, handler, root)
     cells = [_final(store(name)).select(
         F.lit(name).alias("metric"), F.concat_ws(":", *metric.keys).alias("row_key"),
         F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"))
@@ -123,8 +116,7 @@ def stream_run_metrics(spark: SparkSession, tables_dir: str, root: str | None =
 def stream_network_windows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     root = root or job_folder(spark, "stream_network_windows")
     store = VersionedTable(spark, f"{root}/windows")
-    _run(_click_stream(spark, tables_dir, root),
-             jobs.window_handler(store, "network", 1, "visits"), root)
+    _run_clicks(spark, tables_dir, jobs.window_handler(store, "network", 1, "visits"), root)
     return _final(store).select("window_start", "network", "visits")
 
 
@@ -136,8 +128,7 @@ def _arrival_flags(spark: SparkSession, tables_dir: str, root: str) -> jobs.Arri
 def stream_flag_visits(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     root = root or job_folder(spark, "stream_flag_visits")
     flags = _arrival_flags(spark, tables_dir, root)
-    _run(_click_stream(spark, tables_dir, root), jobs.flag_handler(flags, []),
-             root)
+    _run_clicks(spark, tables_dir, jobs.flag_handler(flags, []), root)
     return flags.all_flags().select("topic_partition", "record_offset", "user_id",
                                     *visits.FLAG_COLUMNS)
 
@@ -148,7 +139,7 @@ def stream_channel_report(spark: SparkSession, tables_dir: str, root: str | None
     store = VersionedTable(spark, f"{root}/report")
     handler = jobs.flag_handler(flags, ["channel_id", "weight"],
                                 jobs.channel_report_sink(store))
-    _run(_click_stream(spark, tables_dir, root), handler, root)
+    _run_clicks(spark, tables_dir, handler, root)
     return _final(store).select(
         "row_key", "channel_id", "grain", "period", "pv", "uv", "new_users", "old_users",
         "region_pv", "region_uv", "region_new", "region_old")
@@ -159,7 +150,7 @@ def stream_device_report(spark: SparkSession, tables_dir: str, root: str | None
     flags = _arrival_flags(spark, tables_dir, root)
     store = VersionedTable(spark, f"{root}/report")
     handler = jobs.flag_handler(flags, [], jobs.device_report_sink(store))
-    _run(_click_stream(spark, tables_dir, root), handler, root)
+    _run_clicks(spark, tables_dir, handler, root)
     return _final(store)
 
 
@@ -167,7 +158,7 @@ def stream_visitor_profiles(spark: SparkSession, tables_dir: str, root: str | No
     root = root or job_folder(spark, "stream_visitor_profiles")
     store = VersionedTable(spark, f"{root}/profiles")
     handler = jobs.profile_handler(store, store_reports.profile_seed(spark, tables_dir))
-    _run(_click_stream(spark, tables_dir, root), handler, root)
+    _run_clicks(spark, tables_dir, handler, root)
     return _final(store)
 
 
@@ -182,7 +173,7 @@ def stream_visitor_sessions(spark: SparkSession, tables_dir: str, root: str | No
     """Each visitor's clicks as sessions, kept current from the click stream."""
     root = root or job_folder(spark, "stream_visitor_sessions")
     store = VersionedTable(spark, f"{root}/sessions")
-    _run(_click_stream(spark, tables_dir, root), jobs.session_handler(store), root)
+    _run_clicks(spark, tables_dir, jobs.session_handler(store), root)
     return journeys.session_rows(_final(store))
 
 
@@ -190,7 +181,7 @@ def stream_click_archive(spark: SparkSession, tables_dir: str, root: str | None
     """Archive the click topic in a folder per day below ``root``; returns the unbroken runs of offsets it holds."""
     root = root or job_folder(spark, "stream_click_archive")
     ledger = VersionedTable(spark, f"{root}/ledger")
-    _run(_click_stream(spark, tables_dir, root), jobs.archive_handler(f"{root}/archive", ledger), root)
+    _run_clicks(spark, tables_dir, jobs.archive_handler(f"{root}/archive", ledger), root)
     return _final(ledger).select(
         "part.day", "part.topic_partition", F.col("first").alias("first_offset"), F.col("last").alias("last_offset"),
         (F.col("last") - F.col("first") + 1).alias("records"))
@@ -202,7 +193,7 @@ def stream_replica(spark: SparkSession, tables_dir: str, root: str | None = None
     rejects = VersionedTable(spark, f"{root}/rejects", keep=None)
     handler = jobs.replica_handler(store, _replica_seed(spark, tables_dir), rejects,
                                    change_reports.topic_position())
-    _run(_change_stream(spark, tables_dir, root), handler, root)
+    _run(spark, tables_dir, "change_lines", handler, root)
     cells, _ = jobs.split_replica_state(_final(store))
     return cells.select(*change_reports.REPLICA_COLUMNS)
 
@@ -210,16 +201,15 @@ def stream_replica(spark: SparkSession, tables_dir: str, root: str | None = None
 def tap_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     root = root or job_folder(spark, "tap_changes")
     store = VersionedTable(spark, f"{root}/printed", keep=None)
-    _run(_change_stream(spark, tables_dir, root), jobs.tap_handler(store),
-             root)
+    _run(spark, tables_dir, "change_lines", jobs.tap_handler(store), root)
     return store.read_all()
 
 
 def stream_capture_binlog(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     root = root or job_folder(spark, "stream_capture_binlog")
-    entries = _stream(spark, tables_dir, "binlog_entries", root, arrival="entry_seq")
     store = VersionedTable(spark, f"{root}/lines", keep=None)
-    _run(jobs.captured_images(entries), jobs.capture_handler(store), root, bl.LOG_ROW, "batch_id")
+    _run(spark, tables_dir, "binlog_entries", jobs.capture_handler(store), root, prepared=jobs.captured_images,
+         arrival="entry_seq", position=bl.LOG_ROW, earliest="batch_id")
     return store.read_all()
 
 

@@ -2,8 +2,8 @@
 
 A live job reads the click or change topic (:func:`tallyho.sources.topics.read_topic`).
 The same jobs also run over a folder of Parquet files, a topic archive, read as a
-file stream; :func:`stage_stream` lays a table out as such an archive, in arrival
-order, so that a backfill goes through exactly the code the live job runs.
+file stream; :func:`arrival_ranges` cuts a table into the parts in which such an archive
+receives it, so that a backfill goes through exactly the code the live job runs.
 """
 
 from __future__ import annotations
@@ -15,20 +15,17 @@ from ..sources.ledger import OffsetLedger
 from ..sources.store import VersionedTable
 from ..sources.tables import SCHEMAS
 
-def stage_stream(records: DataFrame, folder: str, arrival: str, files: int) -> None:
-    """Write ``records`` to ``folder`` as ``files`` Parquet files in arrival order.
 
-    Each file holds one range of ``arrival`` and is written by its own job, after the
-    previous one, so the file stream source (which takes files oldest first) replays
-    the ranges in order, one micro-batch per file with ``maxFilesPerTrigger=1``.
+def arrival_ranges(records: DataFrame, arrival: str, ranges: int) -> list[DataFrame]:
+    """``records`` cut into ranges of about equal size, in the order of ``arrival``.
+
+    Only the bounds between the ranges are fetched. A range keeps the partitions of ``records``, so it is read and
+    written by as many tasks as they are, however large it is.
     """
-    ranged = (records.repartitionByRange(files, arrival)
-              .withColumn("_range", F.spark_partition_id())
-              .persist())
-    for i in range(files):
-        (ranged.filter(F.col("_range") == i).drop("_range").coalesce(1)
-         .write.mode("append").parquet(folder))
-    ranged.unpersist()
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = records.agg(F.percentile_approx(arrival, shares)).first()[0] or []
+    passed = sum((F.when(F.col(arrival) > bound, 1).otherwise(0) for bound in bounds), F.lit(0))
+    return [records.filter(passed == i) for i in range(ranges)]
 
 
 def read_stream(spark: SparkSession, folder: str, table: str,
