@@ -1,6 +1,10 @@
 """The jobs leave what they return on shared storage, and a later call goes on from it."""
 
 import collections
+import os
+import pathlib
+import subprocess
+import sys
 import tempfile
 
 import pyarrow.parquet as pq
@@ -85,12 +89,28 @@ def test_replicas_equal_those_that_are_not_written(spark):
         change_reports.current_replica(spark, folder))
 
 
-def test_decoded_changes_reach_the_console(spark, capsys):
-    # Made-up change line.
-    batch = spark.createDataFrame([(0, 1, None, "key", "f1#CS#7#CS#mall#CS#commodity#CS#DELETE#CS#[[a, shown, false]]1"),
-                                   (0, 2, None, "key", "cut off")], CHANGE_LINES)
-    jobs.tap_handler(VersionedTable(spark, f"{new_folder()}/printed"))(batch, 0)
-    printed = capsys.readouterr().out.splitlines()
+PRINTING_JOB = """
+import sys
+from pyspark.sql import SparkSession
+from tallyho.sources.store import VersionedTable
+from tallyho.sources.tables import CHANGE_LINES
+from tallyho.streaming import jobs
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+# Made-up change line.
+batch = spark.createDataFrame([(0, 1, None, "key", "f1#CS#7#CS#mall#CS#commodity#CS#DELETE#CS#[[a, shown, false]]1"),
+                               (0, 2, None, "key", "cut off")], CHANGE_LINES)
+DataFrame = type(batch)
+DataFrame.collect = DataFrame.toLocalIterator = None  # no rows may pass through the driver
+jobs.tap_handler(VersionedTable(spark, sys.argv[1]))(batch, 0)
+spark.stop()
+"""
+
+
+def test_decoded_changes_reach_the_console():
+    library = str(pathlib.Path(jobs.__file__).parents[2])
+    run = subprocess.run([sys.executable, "-c", PRINTING_JOB, f"{new_folder()}/printed"], text=True, check=True,
+                         env=os.environ | {"PYTHONPATH": library}, stdout=subprocess.PIPE, stderr=subprocess.STDOUT)
+    printed = [line for line in run.stdout.splitlines() if "Row(" in line]
     assert len(printed) == 1 and "shown" in printed[0] and "DELETE" in printed[0]
 
 
