@@ -1,8 +1,11 @@
-"""Tables replayed as streams: whole, in order, and by many tasks."""
+"""Tables replayed in batches: whole, in order, by many tasks, and moving only what a batch changes."""
 
 from pyspark.sql import functions as F
 
-from tallyho.plans import stream_reports
+from tallyho.operators import changes
+from tallyho.plans import change_reports, stream_reports
+from tallyho.sources.tables import CHANGE_LINES
+from tallyho.streaming import jobs
 from tallyho.streaming.sources import arrival_ranges
 
 from conftest import tables_dir
@@ -28,3 +31,24 @@ def test_a_backfill_is_staged_by_many_tasks_in_four_batches(spark):
     staged = spark.read.parquet(f"{root}/source")
     assert staged.count() == lines.count() and len(staged.inputFiles()) > 4
     assert spark.read.parquet(f"{root}/archive").select("batch").distinct().count() == 4
+
+
+def test_rows_that_no_change_names_stay_where_they_lie(spark):
+    # Made-up replica rows, four partitions of them, and one changed row.
+    key = F.concat(F.lit("mall_commodity:"), "id")
+    stored = spark.range(0, 400, 1, 4).select(
+        F.lit("commodity").alias("table_name"), key.alias("row_key"), F.lit("price").alias("column_name"),
+        F.lit("5").alias("cell_value"), F.lit(None).cast("timestamp").alias("written_at"))
+    base = changes.stored_base(stored.where("row_key = 'none'")).unionByName(
+        stored.select("table_name", "row_key", "column_name", F.col("cell_value").alias("value"), F.struct(
+            changes.log_position(F.lit(None), F.lit(None), source=0).alias("pos"), F.lit(-1).alias("cell")).alias("cell_pos")))
+    line = "f1#CS#1#CS#mall#CS#commodity#CS#UPDATE#CS#[[id, 7, false], [price, 6, true]]1"
+    batch = spark.createDataFrame([(0, 1, None, "key", line)], CHANGE_LINES)
+    keyed = changes.with_row_keys(changes.decode_changes(batch, keep_arrival=True))
+    no_deletes = base.limit(0).select("table_name", "row_key", F.col("cell_pos.pos").alias("deleted_at"))
+    state = jobs.fold_changes(jobs.replica_state(base, no_deletes), keyed, change_reports.topic_position())
+    found = state.withColumn("task", F.spark_partition_id()).collect()
+    assert {row.row_key: row.value for row in found} == {f"mall_commodity:{i}": "6" if i == 7 else "5" for i in range(400)}
+    tasks = {int(row.row_key.split(":")[1]): row.task for row in found if row.value == "5"}
+    groups = [{tasks[i] for i in range(start, start + 100) if i != 7} for start in range(0, 400, 100)]
+    assert len(found) == 400 and all(len(group) == 1 for group in groups) and len(set.union(*groups)) == 4
