Decode each micro-batch of stream_run_metrics once

Symptom: stream_run_metrics parsed the JSON of every click record five times per micro-batch.
Evidence: The batch was kept as raw lines, so rejects, profiles, the new visitor state and both passes of the visit flags each decoded it again; over 886,000 records this took about 500 of 569 CPU seconds.
Fix: together() can decode the records once and keep only the decoded columns that its handlers use, with the lines of rejected records; decode_clicks and click_rejects accept such records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3757 -> 2235 s, shuffle 3.09 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 19.24 -> 6.81 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 16692 -> 6399 s, shuffle 19.88 -> 19.88 GB, spill 0.00 -> 0.00 GB, read 114.99 -> 40.41 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 3700 -> 2135 s, shuffle 3.09 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 19.25 -> 6.81 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -87,7 +87,10 @@ def decode_records(records: DataFrame) -> DataFrame:
     Adds ``reason`` (null when the record is a valid click), ``envelope_ok``,
     ``weight``, ``event_time``, ``message``, the twelve click columns and ``visit_key``,
     which is equal where all twelve fields are equal as text. This is a narrow, per-record step; callers de-duplicate after pruning what they need.
+    Records that :func:`decoded_for_reuse` gave are returned as they are.
     """
+    if "reason" in records.columns:
+        return records
     line = F.col("line")
     enveloped = _parse_once(records, line, ENVELOPE_SCHEMA, "_env")
     env = F.col("_env")
@@ -129,6 +132,15 @@ def decode_records(records: DataFrame) -> DataFrame:
     return clicked.select(*records.columns, *columns)
 
 
+def decoded_for_reuse(records: DataFrame, columns: list[str]) -> DataFrame:
+    """Records decoded once for several uses: their position, ``columns``, ``reason``, and the line of rejected ones only.
+
+    :func:`decode_clicks` and :func:`click_rejects` take the result in place of the records.
+    """
+    rejected = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    return decode_records(records).select(*POSITION, *columns, "reason", rejected)
+
+
 def decode_envelopes(records: DataFrame) -> DataFrame:
     """Envelope fields of every distinct record; ``envelope_ok`` false when unusable."""
     return (decode_records(records)

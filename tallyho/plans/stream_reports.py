@@ -103,7 +103,8 @@ def stream_run_metrics(spark: SparkSession, tables_dir: str, root: str | None =
     columns = ["channel_id", "weight", "network", "browser"]
     handler = jobs.together(jobs.reject_handler(store("rejects", None)),
                             jobs.profile_handler(store("profiles"), store_reports.profile_seed(spark, tables_dir)),
-                            jobs.flag_handler(flags, columns, count))
+                            jobs.flag_handler(flags, columns, count),
+                            columns=["user_id", "event_time", "record_ts", *columns])
     _run_clicks(spark, tables_dir, handler, root)
     cells = [_final(store(name)).select(
         F.lit(name).alias("metric"), F.concat_ws(":", *metric.keys).alias("row_key"),

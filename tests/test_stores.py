@@ -161,3 +161,28 @@ def test_one_batch_feeds_several_metrics(spark):
     assert rows_of_spark(second.current()) == expected
     visits = windows.current().agg(F.sum("visits")).first()[0]
     assert visits == click_reports.valid_clicks(spark, tables, ["network"]).count()
+
+
+def test_a_batch_is_decoded_once_for_several_handlers(spark):
+    # Made-up records: one click delivered twice, one without a user, one cut off, and one without text.
+    from tallyho.operators import clicks
+    from tallyho.sources.tables import CLICK_LINES
+    click = dict.fromkeys((field for field, _ in clicks.CLICK_FIELDS), "7")
+    line = lambda fields: json.dumps({"count": 2, "timeStamp": 1, "message": json.dumps(fields)})
+    lines = [(0, line(click)), (0, line(click)), (1, line(click | {"userID": None})), (2, line(click)[:20]), (3, None)]
+    batch = spark.createDataFrame([(0, offset, None, text) for offset, text in lines], CLICK_LINES)
+    reads = [lambda records: clicks.decode_clicks(records, ["user_id", "weight"]), clicks.click_rejects]
+    found = []
+
+    def look(read):
+        def handle(records, batch_id):
+            rows = read(records)
+            after_cache = rows._jdf.queryExecution().withCachedData().toString().split("InMemoryRelation")[0]
+            found.append((rows_of_spark(rows), "from_json" in after_cache))
+        return handle
+
+    jobs.together(*map(look, reads))(batch, 0)
+    jobs.together(*map(look, reads), columns=["user_id", "weight"])(batch, 0)
+    expected = [rows_of_spark(read(batch)) for read in reads]
+    assert [len(rows) for rows in expected] == [1, 3]
+    assert found == [(rows, True) for rows in expected] + [(rows, False) for rows in expected]
