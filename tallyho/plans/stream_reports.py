Read and decode each micro-batch of stream_channel_report once

Symptom: stream_channel_report read, shuffled and decoded the same click records several times per micro-batch.
Evidence: The visit flags use the clicks twice and the visitor state a third time, and each use parsed all JSON again; over 886,000 records that was about 280 of 362 CPU seconds.
Fix: The handler runs on decoded records that are kept for the batch. The visitor state is written before the flags, because its single pass fills the kept batch, while the flags' two passes at once decoded part of it twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2582 -> 1691 s, shuffle 3.03 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 4.62 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 9702 -> 5668 s, shuffle 20.27 -> 15.76 GB, spill 0.00 -> 0.00 GB, read 24.06 -> 27.65 GB, longest task 41 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2201 -> 1369 s, shuffle 3.03 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 4.62 GB, longest task 15 -> 3 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -138,8 +138,9 @@ def stream_channel_report(spark: SparkSession, tables_dir: str, root: str | None
     root = root or job_folder(spark, "stream_channel_report")
     flags = _arrival_flags(spark, tables_dir, root)
     store = VersionedTable(spark, f"{root}/report")
-    handler = jobs.flag_handler(flags, ["channel_id", "weight"],
-                                jobs.channel_report_sink(store))
+    columns = ["channel_id", "weight"]
+    handler = jobs.together(jobs.flag_handler(flags, columns, jobs.channel_report_sink(store)),
+                            columns=["user_id", "event_time", "record_ts", *columns])
     _run_clicks(spark, tables_dir, handler, root)
     return _final(store).select(
         "row_key", "channel_id", "grain", "period", "pv", "uv", "new_users", "old_users",

@@ -1,10 +1,14 @@
 """Tables replayed in batches: whole, in order, by many tasks, and moving only what a batch changes."""
 
+import json
+
+import pytest
 from pyspark.sql import functions as F
 
 from tallyho.operators import changes
+from tallyho.operators.clicks import CLICK_FIELDS
 from tallyho.plans import change_reports, stream_reports
-from tallyho.sources.tables import CHANGE_LINES
+from tallyho.sources.tables import CHANGE_LINES, CLICK_LINES
 from tallyho.streaming import jobs
 from tallyho.streaming.sources import arrival_ranges
 
@@ -52,3 +56,23 @@ def test_rows_that_no_change_names_stay_where_they_lie(spark):
     tasks = {int(row.row_key.split(":")[1]): row.task for row in found if row.value == "5"}
     groups = [{tasks[i] for i in range(start, start + 100) if i != 7} for start in range(0, 400, 100)]
     assert len(found) == 400 and all(len(group) == 1 for group in groups) and len(set.union(*groups)) == 4
+
+
+@pytest.mark.parametrize("report,measure,value", [(stream_reports.stream_channel_report, "pv", 2)])
+def test_a_report_reads_and_decodes_a_batch_once(spark, monkeypatch, report, measure, value):
+    # Made-up records: one click delivered twice, one without a user, and one without text.
+    read = spark.sparkContext.accumulator(0)
+
+    def count(line):
+        read.add(1)
+        return line
+
+    click = dict.fromkeys((field for field, _ in CLICK_FIELDS), "7")
+    line = lambda fields: json.dumps({"count": 2, "timeStamp": 1, "message": json.dumps(fields)})
+    lines = [(0, line(click)), (0, line(click)), (1, line(click | {"userID": None})), (2, None)]
+    batch = (spark.createDataFrame([(0, offset, None, text) for offset, text in lines], CLICK_LINES)
+             .withColumn("line", F.udf(count, "string").asNondeterministic()("line")))
+    monkeypatch.setattr(stream_reports, "_run_clicks", lambda spark, tables, handler, root: handler(batch, 0))
+    rows = report(spark, tables_dir("odd")).collect()
+    assert rows and {row[measure] for row in rows} == {value}
+    assert read.value == len(lines)
