Read and decode each micro-batch of stream_device_report once

Symptom: stream_device_report read, shuffled and decoded the same click records several times per micro-batch.
Evidence: The visit flags use the clicks twice and the visitor state a third time, and each use parsed the JSON of all records again.
Fix: The handler runs on records that are decoded once and kept for the batch, with only the user and the two times that it needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2979 -> 1960 s, shuffle 3.05 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.58 GB, longest task 37 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 12795 -> 6728 s, shuffle 19.41 -> 14.89 GB, spill 0.00 -> 0.00 GB, read 24.04 -> 27.20 GB, longest task 71 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2676 -> 2146 s, shuffle 3.05 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.58 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -151,7 +151,8 @@ def stream_device_report(spark: SparkSession, tables_dir: str, root: str | None
     root = root or job_folder(spark, "stream_device_report")
     flags = _arrival_flags(spark, tables_dir, root)
     store = VersionedTable(spark, f"{root}/report")
-    handler = jobs.flag_handler(flags, [], jobs.device_report_sink(store))
+    handler = jobs.together(jobs.flag_handler(flags, [], jobs.device_report_sink(store)),
+                            columns=["user_id", "event_time", "record_ts"])
     _run_clicks(spark, tables_dir, handler, root)
     return _final(store)
 

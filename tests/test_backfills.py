@@ -58,7 +58,8 @@ def test_rows_that_no_change_names_stay_where_they_lie(spark):
     assert len(found) == 400 and all(len(group) == 1 for group in groups) and len(set.union(*groups)) == 4
 
 
-@pytest.mark.parametrize("report,measure,value", [(stream_reports.stream_channel_report, "pv", 2)])
+@pytest.mark.parametrize("report,measure,value", [(stream_reports.stream_channel_report, "pv", 2),
+                                                  (stream_reports.stream_device_report, "network_count", 1)])
 def test_a_report_reads_and_decodes_a_batch_once(spark, monkeypatch, report, measure, value):
     # Made-up records: one click delivered twice, one without a user, and one without text.
     read = spark.sparkContext.accumulator(0)
